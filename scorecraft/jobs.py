@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorecraft import storage
 from scorecraft.operators import customer as cust
+from scorecraft.operators import monitoring, profiling
 from scorecraft.sources import ingest, readers
 
 
@@ -78,3 +79,67 @@ def mean_abs_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.point_in_time_rfm(clean(spark, data_dir))
+
+
+# ---------------------------------------------------------------- profiling of the raw log
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.table_profile(raw_payments(spark, data_dir))
+
+
+def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.missing_profile(raw_payments(spark, data_dir))
+
+
+def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.value_share(raw_payments(spark, data_dir), "ProductCategory")
+
+
+def channel_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.value_share(raw_payments(spark, data_dir), "ChannelId")
+
+
+def fraud_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.value_counts(raw_payments(spark, data_dir), "FraudResult")
+
+
+def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.amount_histogram(raw_payments(spark, data_dir))
+
+
+def amount_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.amount_density(raw_payments(spark, data_dir))
+
+
+def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.hourly_volume(raw_payments(spark, data_dir))
+
+
+def weekday_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.weekday_volume(raw_payments(spark, data_dir))
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.correlation_matrix(raw_payments(spark, data_dir))
+
+
+def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.amount_outliers(raw_payments(spark, data_dir))
+
+
+# ---------------------------------------------------------------- monitoring
+
+def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.duplicate_transactions(raw_payments(spark, data_dir))
+
+
+def fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.fraud_rate_by_category(clean(spark, data_dir))
+
+
+def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.approx_distinct_customers(clean(spark, data_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.approx_amount_quantiles(clean(spark, data_dir))

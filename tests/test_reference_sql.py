@@ -3,7 +3,7 @@
 import pytest
 
 from scorecraft import jobs
-from scorecraft.operators import customer_sql
+from scorecraft.operators import customer_sql, profiling_sql
 from scorecraft.sources import ingest_sql
 from tests.oracle import assert_matches
 
@@ -17,6 +17,18 @@ CASES = [
     ("customer_features", customer_sql.CUSTOMER_FEATURES_SQL, "CustomerId"),
     ("mean_abs_amount", customer_sql.MEAN_ABS_AMOUNT_SQL, "CustomerId"),
     ("point_in_time_rfm", customer_sql.POINT_IN_TIME_RFM_SQL, ["snapshot", "CustomerId"]),
+    ("missing_profile", profiling_sql.MISSING_PROFILE_SQL, "column"),
+    ("category_share", profiling_sql.CATEGORY_SHARE_SQL, "ProductCategory"),
+    ("channel_share", profiling_sql.CHANNEL_SHARE_SQL, "ChannelId"),
+    ("fraud_counts", profiling_sql.FRAUD_COUNTS_SQL, "FraudResult"),
+    ("amount_histogram", profiling_sql.AMOUNT_HISTOGRAM_SQL, "bin"),
+    ("amount_density", profiling_sql.AMOUNT_DENSITY_SQL, "k"),
+    ("hourly_volume", profiling_sql.HOURLY_VOLUME_SQL, "hour"),
+    ("weekday_volume", profiling_sql.WEEKDAY_VOLUME_SQL, "day_number"),
+    ("correlation_matrix", profiling_sql.CORRELATION_MATRIX_SQL, ["x", "y"]),
+    ("amount_outliers", profiling_sql.AMOUNT_OUTLIERS_SQL, "n"),
+    ("duplicate_transactions", profiling_sql.DUPLICATE_TRANSACTIONS_SQL, "TransactionId"),
+    ("fraud_rate_by_category", profiling_sql.FRAUD_RATE_BY_CATEGORY_SQL, "ProductCategory"),
 ]
 
 
