@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorecraft import storage
 from scorecraft.operators import customer as cust
-from scorecraft.operators import monitoring, profiling
-from scorecraft.sources import ingest, readers
+from scorecraft.operators import monitoring, profiling, scorecard
+from scorecraft.sources import accounts, ingest, readers
 
 
 def _table(data_dir: str, name: str) -> str:
@@ -143,3 +143,32 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.approx_amount_quantiles(clean(spark, data_dir))
+
+
+# ---------------------------------------------------------------- accounts and scorecard
+
+def current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.account_current(raw_accounts(spark, data_dir))
+
+
+def account_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the account register into the account table; return the current records."""
+    path = storage.dataset_dir(spark, data_dir, "accounts")
+    table = accounts.upsert_account_table(spark, raw_accounts(spark, data_dir), path)
+    return accounts.current_accounts(table)
+
+
+def basic_variables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scorecard.basic_variables(clean(spark, data_dir), current_accounts(spark, data_dir))
+
+
+def rfms_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scorecard.rfms_by_category(clean(spark, data_dir))
+
+
+def log_monetary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scorecard.log_monetary(customer_features(spark, data_dir))
+
+
+def risk_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scorecard.risk_rule_flags(clean(spark, data_dir))

@@ -3,7 +3,7 @@
 import pytest
 
 from scorecraft import jobs
-from scorecraft.operators import customer_sql, profiling_sql
+from scorecraft.operators import customer_sql, profiling_sql, scorecard_sql
 from scorecraft.sources import ingest_sql
 from tests.oracle import assert_matches
 
@@ -29,6 +29,11 @@ CASES = [
     ("amount_outliers", profiling_sql.AMOUNT_OUTLIERS_SQL, "n"),
     ("duplicate_transactions", profiling_sql.DUPLICATE_TRANSACTIONS_SQL, "TransactionId"),
     ("fraud_rate_by_category", profiling_sql.FRAUD_RATE_BY_CATEGORY_SQL, "ProductCategory"),
+    ("account_current", scorecard_sql.ACCOUNT_CURRENT_SQL, "AccountId"),
+    ("basic_variables", scorecard_sql.BASIC_VARIABLES_SQL, "CustomerId"),
+    ("rfms_by_category", scorecard_sql.RFMS_BY_CATEGORY_SQL, ["CustomerId", "category"]),
+    ("risk_rule_flags", scorecard_sql.RISK_RULE_FLAGS_SQL, "CustomerId"),
+    ("log_monetary", scorecard_sql.LOG_MONETARY_SQL, "CustomerId"),
 ]
 
 
