@@ -8,10 +8,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorecraft import storage
+from scorecraft.columns import CATEGORICAL_INPUTS, KEY, LABEL, NUMERIC_INPUTS, RFM_COLUMNS
 from scorecraft.operators import customer as cust
-from scorecraft.operators import monitoring, profiling, scorecard
+from scorecraft.operators import labels as lab
+from scorecraft.operators import metrics, models, monitoring, profiling, scorecard
+from scorecraft.operators.preprocess import CustomerEncoder, CustomerEncoderModel, conform_features
+from scorecraft.plans import scoring, training
 from scorecraft.sources import accounts, ingest, readers
 
 
@@ -172,3 +177,142 @@ def log_monetary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.risk_rule_flags(clean(spark, data_dir))
+
+
+# ---------------------------------------------------------------- proxy labels
+
+def standardize_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lab.standardize_rfm(customer_rfm(spark, data_dir))
+
+
+def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lab.rfm_segments(customer_rfm(spark, data_dir))
+
+
+def _out(spark: SparkSession, data_dir: str) -> str:
+    return storage.dataset_dir(spark, data_dir)
+
+
+def stored_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments from the training job, clustering once if none are stored."""
+    out = _out(spark, data_dir)
+    training.ensure_prepared(spark, lambda: raw_payments(spark, data_dir), out)
+    return spark.read.parquet(training.paths(out)["labels"])
+
+
+def proxy_risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lab.proxy_risk_labels(customer_rfm(spark, data_dir), stored_labels(spark, data_dir))
+
+
+# ---------------------------------------------------------------- preprocessing
+
+def prepared_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.ensure_prepared(spark, lambda: raw_payments(spark, data_dir), _out(spark, data_dir))
+
+
+def fitted_encoder(spark: SparkSession, data_dir: str) -> CustomerEncoderModel:
+    prepared_customers(spark, data_dir)
+    return CustomerEncoderModel.load(training.paths(_out(spark, data_dir))["encoder"])
+
+
+def conform(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conform_features(customer_features(spark, data_dir))
+
+
+def numeric_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = conform(spark, data_dir)
+    enc = CustomerEncoder().fit(table)
+    return table.select(KEY, *enc.imputed_numeric())
+
+
+def numeric_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = conform(spark, data_dir)
+    enc = CustomerEncoder().fit(table)
+    return table.select(KEY, *enc.scaled_numeric())
+
+
+def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = conform(spark, data_dir)
+    enc = CustomerEncoder().fit(table)
+    return table.select(KEY, *enc.imputed_categorical())
+
+
+def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = conform(spark, data_dir)
+    enc = CustomerEncoder().fit(table)
+    ind = enc.indicators()
+    names = [n for n in enc.feature_names() if "=" in n]
+    pairs = F.array(*[F.struct(F.lit(n).alias("feature"), v.alias("value")) for n, v in zip(names, ind)])
+    return table.select(KEY, F.inline(pairs))
+
+
+def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the encoder on the customer feature table (stored for scoring) and apply it."""
+    table = customer_features(spark, data_dir)
+    enc = CustomerEncoder().fit(table)
+    enc.write().overwrite().save(storage.dataset_dir(spark, data_dir, "design", "encoder"))
+    return enc.design_matrix(table)
+
+
+# ---------------------------------------------------------------- training
+
+def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.prepare_training_data(spark, raw_payments(spark, data_dir), _out(spark, data_dir))
+
+
+def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.train_and_select_model(spark, prepared_customers(spark, data_dir), _out(spark, data_dir))
+
+
+def model_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the training job once more (appending to the log) and return the whole log."""
+    train_and_select_model(spark, data_dir)
+    return spark.read.parquet(training.paths(_out(spark, data_dir))["run_log"])
+
+
+def selected_model(spark: SparkSession, data_dir: str):
+    out = _out(spark, data_dir)
+    if not storage.exists(spark, training.paths(out)["selected"]):
+        train_and_select_model(spark, data_dir)
+    return training.load_selected(spark, out)
+
+
+def _fit_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Fit one candidate on the stored design matrix's training split; predict the test split."""
+    out = _out(spark, data_dir)
+    prepared_customers(spark, data_dir)
+    encoded = spark.read.parquet(training.paths(out)["encoded"])
+    split = training.split_customers(encoded)
+    train = models.with_label(split.where(~F.col("is_test")))
+    est = models.candidate(name, train.count())
+    model = est.fit(train)
+    model.write().overwrite().save(f"{training.paths(out)['models']}/single/{name}")
+    return models.predict(model, split.where(F.col("is_test"))).select(KEY, "probability", "prediction")
+
+
+def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _fit_one(spark, data_dir, "logistic_regression")
+
+
+def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _fit_one(spark, data_dir, "random_forest")
+
+
+def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _fit_one(spark, data_dir, "gradient_boosting")
+
+
+def fit_deep_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _fit_one(spark, data_dir, "boosted_trees_deep")
+
+
+# ---------------------------------------------------------------- scoring
+
+def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every customer at the training snapshot and write the decisions table."""
+    model = selected_model(spark, data_dir)
+    cl = clean(spark, data_dir)
+    snapshot = cl.agg(F.max("TransactionStartTime")).first()[0]
+    out = storage.dataset_dir(spark, data_dir, "decisions", "customers")
+    scoring.score_customers(model, cl, snapshot).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
