@@ -18,6 +18,7 @@ from scorecraft.operators import metrics, models, monitoring, profiling, scoreca
 from scorecraft.operators.preprocess import CustomerEncoder, CustomerEncoderModel, conform_features
 from scorecraft.plans import scoring, training
 from scorecraft.sources import accounts, ingest, readers
+from scorecraft.sources import requests as req
 
 
 def _table(data_dir: str, name: str) -> str:
@@ -316,3 +317,28 @@ def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     out = storage.dataset_dir(spark, data_dir, "decisions", "customers")
     scoring.score_customers(model, cl, snapshot).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------- scoring requests
+
+def flatten_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return req.flatten_requests(raw_score_requests(spark, data_dir))
+
+
+def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return req.validate_requests(raw_score_requests(spark, data_dir))
+
+
+def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, _ = req.valid_transactions(raw_score_requests(spark, data_dir))
+    return scoring.request_features(rows).drop("received_at")
+
+
+def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the stored requests in one run; write decisions and rejections as tables."""
+    model = selected_model(spark, data_dir)
+    decided, rejected = scoring.score_requests(model, raw_score_requests(spark, data_dir))
+    out = storage.dataset_dir(spark, data_dir, "decisions", "requests_batch")
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    decided.write.mode("overwrite").parquet(f"{out}/decisions")
+    return spark.read.parquet(f"{out}/decisions")
