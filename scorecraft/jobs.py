@@ -17,6 +17,8 @@ from scorecraft.operators import labels as lab
 from scorecraft.operators import metrics, models, monitoring, profiling, scorecard
 from scorecraft.operators.preprocess import CustomerEncoder, CustomerEncoderModel, conform_features
 from scorecraft.plans import scoring, training
+from scorecraft.streaming import payments as pay_stream
+from scorecraft.streaming import requests as req_stream
 from scorecraft.sources import accounts, ingest, readers
 from scorecraft.sources import requests as req
 
@@ -342,3 +344,35 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected.write.mode("overwrite").parquet(f"{out}/rejected")
     decided.write.mode("overwrite").parquet(f"{out}/decisions")
     return spark.read.parquet(f"{out}/decisions")
+
+
+# ---------------------------------------------------------------- streams
+
+def payment_stream_state(spark: SparkSession, data_dir: str) -> pay_stream.PaymentState:
+    """Run the payment stream over the landed log (the payments file of ``data_dir``)."""
+    storage.ensure_utc(spark)
+    root = storage.dataset_dir(spark, data_dir, "stream", "payments")
+    source = pay_stream.read_payment_stream(spark, data_dir, pattern="payments.parquet")
+    return pay_stream.run_payment_stream(spark, source, f"{root}/tables", f"{root}/checkpoint")
+
+
+def stream_ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payment_stream_state(spark, data_dir).clean()
+
+
+def incremental_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payment_stream_state(spark, data_dir).customer_features()
+
+
+def daily_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payment_stream_state(spark, data_dir).daily_spend()
+
+
+def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the landed requests as a stream with the stored model."""
+    storage.ensure_utc(spark)
+    model = selected_model(spark, data_dir)
+    root = storage.dataset_dir(spark, data_dir, "stream", "requests")
+    source = req_stream.read_request_stream(spark, data_dir, pattern="score_requests.parquet")
+    out = req_stream.run_request_stream(spark, source, model, f"{root}/tables", f"{root}/checkpoint")
+    return out.decisions.read().select(*scoring.REQUEST_DECISION_COLUMNS)

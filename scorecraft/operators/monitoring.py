@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorecraft.columns import EVENT_TIME, KEY
+from scorecraft.functions import parse_event_time
+from scorecraft.sources import ingest
 from scorecraft.sources.schemas import PAYMENTS_SCHEMA
 
 DEFAULT_QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
@@ -73,3 +75,19 @@ def approx_amount_quantiles(clean: DataFrame, quantiles: Sequence[float] = DEFAU
     pairs = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("amounts").alias("amount"))
     return agg.select("ProductCategory", "n", F.inline(pairs)).select(
         "ProductCategory", "q", "n", "amount")
+
+
+def daily_customer_spend(payments: DataFrame, late_days: int = 15) -> DataFrame:
+    """Batch form of the daily spend table: debit and credit totals per (customer, day).
+
+    Versions loaded more than ``late_days`` after their event time are ignored; of the
+    rest, each transaction's latest-loaded version counts if it is valid.
+    """
+    ts = parse_event_time(EVENT_TIME)
+    late = ts.isNotNull() & (F.col("loaded_at") > ts + F.expr(f"INTERVAL {late_days} DAYS"))
+    clean = ingest.clean_payments(payments.where(~late))
+    amount = F.col("Amount")
+    return clean.groupBy(KEY, F.to_date(EVENT_TIME).alias("day")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0.0)).alias("debit_total"),
+        F.coalesce(F.sum(F.when(amount < 0, -amount)), F.lit(0.0)).alias("credit_total"))

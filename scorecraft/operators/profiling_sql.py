@@ -126,3 +126,13 @@ SELECT ProductCategory, count(*) AS n, count_if(FraudResult = 1) AS n_fraud,
        coalesce(sum(CASE WHEN FraudResult = 1 THEN abs(Amount) END), 0.0) AS fraud_amount
 FROM clean GROUP BY ProductCategory
 """
+
+DAILY_CUSTOMER_SPEND_SQL = CLEAN_PAYMENTS_CTE.replace(
+    "FROM payments\n),",
+    "FROM payments WHERE NOT coalesce(loaded_at > " + PARSE_TIME_SQL.replace("{t}", "TransactionStartTime")
+    + " + INTERVAL 15 DAY, false)\n),", 1) + """
+SELECT CustomerId, CAST(TransactionStartTime AS DATE) AS day, count(*) AS n,
+       coalesce(sum(CASE WHEN Amount > 0 THEN Amount END), 0.0) AS debit_total,
+       coalesce(sum(CASE WHEN Amount < 0 THEN -Amount END), 0.0) AS credit_total
+FROM clean GROUP BY ALL
+"""

@@ -34,6 +34,9 @@ CASES = [
     ("rfms_by_category", scorecard_sql.RFMS_BY_CATEGORY_SQL, ["CustomerId", "category"]),
     ("risk_rule_flags", scorecard_sql.RISK_RULE_FLAGS_SQL, "CustomerId"),
     ("log_monetary", scorecard_sql.LOG_MONETARY_SQL, "CustomerId"),
+    ("stream_ingest_payments", ingest_sql.INGEST_PAYMENTS_SQL, "TransactionId"),
+    ("incremental_customer_features", customer_sql.CUSTOMER_FEATURES_SQL, "CustomerId"),
+    ("daily_customer_spend", profiling_sql.DAILY_CUSTOMER_SPEND_SQL, ["CustomerId", "day"]),
 ]
 
 
