@@ -14,7 +14,7 @@ from scorecraft import storage
 from scorecraft.columns import CATEGORICAL_INPUTS, KEY, LABEL, NUMERIC_INPUTS, RFM_COLUMNS
 from scorecraft.operators import customer as cust
 from scorecraft.operators import labels as lab
-from scorecraft.operators import metrics, models, monitoring, profiling, scorecard
+from scorecraft.operators import explain, metrics, models, monitoring, profiling, scorecard
 from scorecraft.operators.preprocess import CustomerEncoder, CustomerEncoderModel, conform_features
 from scorecraft.plans import scoring, training
 from scorecraft.streaming import payments as pay_stream
@@ -280,8 +280,8 @@ def selected_model(spark: SparkSession, data_dir: str):
     return training.load_selected(spark, out)
 
 
-def _fit_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Fit one candidate on the stored design matrix's training split; predict the test split."""
+def _fit_single(spark: SparkSession, data_dir: str, name: str):
+    """Fit one candidate on the stored design matrix's training split and store it."""
     out = _out(spark, data_dir)
     prepared_customers(spark, data_dir)
     encoded = spark.read.parquet(training.paths(out)["encoded"])
@@ -290,6 +290,11 @@ def _fit_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     est = models.candidate(name, train.count())
     model = est.fit(train)
     model.write().overwrite().save(f"{training.paths(out)['models']}/single/{name}")
+    return model, split
+
+
+def _fit_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    model, split = _fit_single(spark, data_dir, name)
     return models.predict(model, split.where(F.col("is_test"))).select(KEY, "probability", "prediction")
 
 
@@ -376,3 +381,27 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     source = req_stream.read_request_stream(spark, data_dir, pattern="score_requests.parquet")
     out = req_stream.run_request_stream(spark, source, model, f"{root}/tables", f"{root}/checkpoint")
     return out.decisions.read().select(*scoring.REQUEST_DECISION_COLUMNS)
+
+
+# ---------------------------------------------------------------- explanations
+
+def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic candidate's weights on the design-matrix inputs, ranked by size."""
+    model, _ = _fit_single(spark, data_dir, "logistic_regression")
+    names = fitted_encoder(spark, data_dir).feature_names()
+    return models.rank_coefficients(spark, names, [float(v) for v in model.coefficients])
+
+
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributions of the selected model's raw output for every customer."""
+    pipe = selected_model(spark, data_dir)
+    encoder, clf = pipe.stages[0], pipe.stages[1]
+    customers = prepared_customers(spark, data_dir)
+    encoded = encoder.transform(customers).select(KEY, "features")
+    names = encoder.feature_names()
+    if isinstance(clf, models.LogisticRegressionModel):
+        split = training.split_customers(customers)
+        train = encoder.transform(split.where(~F.col("is_test"))).select("features")
+        return explain.explain_linear(clf, encoded, train, names)
+    scratch = storage.dataset_dir(spark, data_dir, "explain", "model")
+    return explain.explain_trees(spark, clf, encoded, names, scratch)

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
+    LogisticRegressionModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
@@ -65,3 +66,16 @@ def predict(model, df: DataFrame, key: str = KEY) -> DataFrame:
     p = vector_to_array("probability")[1]
     return scored.select(key, p.alias("probability"), (p > 0.5).cast("int").alias("prediction"),
                          *[c for c in (LABEL,) if c in df.columns])
+
+
+def rank_coefficients(spark, names, coefficients) -> DataFrame:
+    """One row per input: coefficient, direction, rank by |coefficient| (tie: name)."""
+    rows = [(n, float(c)) for n, c in zip(names, coefficients)]
+    order = sorted(rows, key=lambda r: (-abs(r[1]), r[0]))
+    ranked = [(n, c, "raises" if c > 0 else "lowers" if c < 0 else "none", i + 1)
+              for i, (n, c) in enumerate(order)]
+    return spark.createDataFrame(ranked, "feature string, coefficient double, direction string, rank int")
+
+
+__all__ = ["CANDIDATES", "LogisticRegressionModel", "candidate", "candidate_params", "predict",
+           "rank_coefficients", "with_label"]
