@@ -14,7 +14,8 @@ from scorecraft import storage
 from scorecraft.columns import CATEGORICAL_INPUTS, KEY, LABEL, NUMERIC_INPUTS, RFM_COLUMNS
 from scorecraft.operators import customer as cust
 from scorecraft.operators import labels as lab
-from scorecraft.operators import explain, metrics, models, monitoring, profiling, scorecard
+from scorecraft.operators import explain, metrics, models, monitoring, profiling, scorecard, selection
+from scorecraft.operators.split import stratified_folds
 from scorecraft.operators.preprocess import CustomerEncoder, CustomerEncoderModel, conform_features
 from scorecraft.plans import scoring, training
 from scorecraft.streaming import payments as pay_stream
@@ -405,3 +406,55 @@ def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         return explain.explain_linear(clf, encoded, train, names)
     scratch = storage.dataset_dir(spark, data_dir, "explain", "model")
     return explain.explain_trees(spark, clf, encoded, names, scratch)
+
+
+# ---------------------------------------------------------------- variable selection and tuning
+
+def scorecard_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Prepared scorecard candidates with the proxy label, split as training is."""
+    cl = clean(spark, data_dir)
+    table = selection.scorecard_table(
+        scorecard.basic_variables(cl, current_accounts(spark, data_dir)), scorecard.rfms_by_category(cl))
+    cols = selection.BASIC_COLUMNS + selection.category_columns()
+    labelled = table.join(stored_labels_as_flags(spark, data_dir), KEY)
+    split = training.split_customers(labelled)
+    train = split.where(~F.col("is_test")).drop("is_test")
+    test = split.where(F.col("is_test")).drop("is_test")
+    prepare = selection.fit_candidate_preparation(train, cols)
+    return prepare(train), prepare(test), cols
+
+
+def stored_labels_as_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(training.paths(_out(spark, data_dir))["customers"]).select(KEY, LABEL) \
+        if storage.exists(spark, training.paths(_out(spark, data_dir))["customers"]) \
+        else prepared_customers(spark, data_dir).select(KEY, LABEL)
+
+
+def bic_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the stepwise search and store its steps for later comparisons."""
+    train, _, cols = scorecard_split(spark, data_dir)
+    steps = selection.bic_selection(spark, train.checkpoint(eager=True), cols)
+    path = storage.dataset_dir(spark, data_dir, "selection", "bic")
+    steps.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, test, cols = scorecard_split(spark, data_dir)
+    train, test = train.checkpoint(eager=True), test.checkpoint(eager=True)
+    path = storage.dataset_dir(spark, data_dir, "selection", "bic")
+    steps = (spark.read.parquet(path) if storage.exists(spark, path)
+             else selection.bic_selection(spark, train, cols))
+    chosen = [r.feature for r in steps.orderBy("step").collect()]
+    sets = {"base_score_only": ["basic_score"], "all_variables": cols, "bic_selected": chosen}
+    return selection.compare_feature_sets(spark, train, test, sets)
+
+
+def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune the logistic candidate by 3-fold stratified cross-validation on the training split."""
+    out = _out(spark, data_dir)
+    prepared_customers(spark, data_dir)
+    encoded = spark.read.parquet(training.paths(out)["encoded"])
+    split = training.split_customers(encoded)
+    train = stratified_folds(split.where(~F.col("is_test")).drop("is_test"), folds=3)
+    return selection.grid_search(spark, train)

@@ -32,19 +32,31 @@ def label_quotas(counts: dict, share: float) -> dict:
     return base
 
 
-def stratified_split(df: DataFrame, label: str = LABEL, share: float = 0.2, seed: int = 42,
-                     key: str = KEY) -> DataFrame:
-    """Adds ``is_test`` to ``df`` (one row per key)."""
+def label_rank(df: DataFrame, label: str = LABEL, seed: int = 42, key: str = KEY) -> DataFrame:
+    """Adds ``__rank``: 1-based position of the row within its label, by (md5(seed:key), key)."""
     h = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
     keyed = df.withColumn("__h", h).withColumn(
         "__b", F.conv(F.substring("__h", 1, 3), 16, 10).cast("int"))
-    counts = {r[label]: r["n"] for r in keyed.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    quotas = label_quotas(counts, share)
-    quota_map = F.create_map(*[F.lit(x) for kv in quotas.items() for x in kv])
     sizes = keyed.groupBy(label, "__b").agg(F.count(F.lit(1)).alias("__size"))
     offsets = sizes.withColumn(
         "__off", F.sum("__size").over(Window.partitionBy(label).orderBy("__b")) - F.col("__size"))
     ranked = keyed.join(F.broadcast(offsets.select(label, "__b", "__off")), [label, "__b"]).withColumn(
         "__rn", F.row_number().over(Window.partitionBy(label, "__b").orderBy("__h", key)))
-    out = ranked.withColumn("is_test", F.col("__off") + F.col("__rn") <= quota_map[F.col(label)])
-    return out.drop("__h", "__b", "__off", "__rn")
+    return ranked.withColumn("__rank", F.col("__off") + F.col("__rn")).drop("__h", "__b", "__off", "__rn")
+
+
+def stratified_split(df: DataFrame, label: str = LABEL, share: float = 0.2, seed: int = 42,
+                     key: str = KEY) -> DataFrame:
+    """Adds ``is_test`` to ``df`` (one row per key)."""
+    counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    quotas = label_quotas(counts, share)
+    quota_map = F.create_map(*[F.lit(x) for kv in quotas.items() for x in kv])
+    ranked = label_rank(df, label, seed, key)
+    return ranked.withColumn("is_test", F.col("__rank") <= quota_map[F.col(label)]).drop("__rank")
+
+
+def stratified_folds(df: DataFrame, folds: int = 3, label: str = LABEL, seed: int = 42,
+                     key: str = KEY) -> DataFrame:
+    """Adds ``fold`` in 0..folds-1; each label is dealt round-robin, so folds keep the ratio."""
+    ranked = label_rank(df, label, seed, key)
+    return ranked.withColumn("fold", ((F.col("__rank") - 1) % folds).cast("int")).drop("__rank")
