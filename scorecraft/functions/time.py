@@ -24,14 +24,14 @@ def _col(c) -> Column:
 def parse_event_time(text) -> Column:
     """Wall-clock ``timestamp_ntz`` of well-formed event-time text, else NULL.
 
-    The fraction is cut to microseconds before the cast, which also rejects impossible
-    calendar dates and times (``2024-02-30``, ``25:61:00``).
+    One regular-expression test checks the shape; the date and time are then sliced
+    by position (fixed width), the fraction cut to microseconds, and the cast rejects
+    impossible calendar dates and times (``2024-02-30``, ``25:61:00``).
     """
     t = _col(text)
-    date_part = F.regexp_extract(t, TIME_PATTERN, 1)
-    time_part = F.regexp_extract(t, TIME_PATTERN, 2)
-    frac = F.substring(F.regexp_extract(t, TIME_PATTERN, 3), 1, 7)
-    wall = F.concat(date_part, F.lit(" "), time_part, frac)
+    frac = F.when(F.substring(t, 20, 1) == ".",
+                  F.substring(F.regexp_extract(t, r"^.{19}(\.[0-9]+)", 1), 1, 7)).otherwise(F.lit(""))
+    wall = F.concat(F.substring(t, 1, 10), F.lit(" "), F.substring(t, 12, 8), frac)
     return F.when(t.rlike(TIME_PATTERN), wall.try_cast("timestamp_ntz"))
 
 

@@ -223,27 +223,29 @@ def conform(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_features(customer_features(spark, data_dir))
 
 
+def _fitted_on_features(spark: SparkSession, data_dir: str):
+    """The customer feature table (materialised once) and an encoder fitted on it."""
+    table = conform(spark, data_dir).checkpoint(eager=True)
+    return table, CustomerEncoder().fit(table)
+
+
 def numeric_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = conform(spark, data_dir)
-    enc = CustomerEncoder().fit(table)
+    table, enc = _fitted_on_features(spark, data_dir)
     return table.select(KEY, *enc.imputed_numeric())
 
 
 def numeric_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = conform(spark, data_dir)
-    enc = CustomerEncoder().fit(table)
+    table, enc = _fitted_on_features(spark, data_dir)
     return table.select(KEY, *enc.scaled_numeric())
 
 
 def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = conform(spark, data_dir)
-    enc = CustomerEncoder().fit(table)
+    table, enc = _fitted_on_features(spark, data_dir)
     return table.select(KEY, *enc.imputed_categorical())
 
 
 def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = conform(spark, data_dir)
-    enc = CustomerEncoder().fit(table)
+    table, enc = _fitted_on_features(spark, data_dir)
     ind = enc.indicators()
     names = [n for n in enc.feature_names() if "=" in n]
     pairs = F.array(*[F.struct(F.lit(n).alias("feature"), v.alias("value")) for n, v in zip(names, ind)])
@@ -252,7 +254,7 @@ def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the encoder on the customer feature table (stored for scoring) and apply it."""
-    table = customer_features(spark, data_dir)
+    table = customer_features(spark, data_dir).checkpoint(eager=True)
     enc = CustomerEncoder().fit(table)
     enc.write().overwrite().save(storage.dataset_dir(spark, data_dir, "design", "encoder"))
     return enc.design_matrix(table)
@@ -269,9 +271,11 @@ def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the training job once more (appending to the log) and return the whole log."""
-    train_and_select_model(spark, data_dir)
-    return spark.read.parquet(training.paths(_out(spark, data_dir))["run_log"])
+    """The log of every training run so far (training once if none has run yet)."""
+    path = training.paths(_out(spark, data_dir))["run_log"]
+    if not storage.exists(spark, path):
+        train_and_select_model(spark, data_dir)
+    return spark.read.parquet(path)
 
 
 def selected_model(spark: SparkSession, data_dir: str):
@@ -416,12 +420,12 @@ def scorecard_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     table = selection.scorecard_table(
         scorecard.basic_variables(cl, current_accounts(spark, data_dir)), scorecard.rfms_by_category(cl))
     cols = selection.BASIC_COLUMNS + selection.category_columns()
-    labelled = table.join(stored_labels_as_flags(spark, data_dir), KEY)
+    labelled = table.join(stored_labels_as_flags(spark, data_dir), KEY).checkpoint(eager=True)
     split = training.split_customers(labelled)
     train = split.where(~F.col("is_test")).drop("is_test")
     test = split.where(F.col("is_test")).drop("is_test")
     prepare = selection.fit_candidate_preparation(train, cols)
-    return prepare(train), prepare(test), cols
+    return prepare(train).checkpoint(eager=True), prepare(test).checkpoint(eager=True), cols
 
 
 def stored_labels_as_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,7 +437,7 @@ def stored_labels_as_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def bic_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stepwise search and store its steps for later comparisons."""
     train, _, cols = scorecard_split(spark, data_dir)
-    steps = selection.bic_selection(spark, train.checkpoint(eager=True), cols)
+    steps = selection.bic_selection(spark, train, cols)
     path = storage.dataset_dir(spark, data_dir, "selection", "bic")
     steps.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -441,7 +445,6 @@ def bic_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test, cols = scorecard_split(spark, data_dir)
-    train, test = train.checkpoint(eager=True), test.checkpoint(eager=True)
     path = storage.dataset_dir(spark, data_dir, "selection", "bic")
     steps = (spark.read.parquet(path) if storage.exists(spark, path)
              else selection.bic_selection(spark, train, cols))

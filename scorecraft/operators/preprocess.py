@@ -94,13 +94,19 @@ class CustomerEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultP
     def _fit(self, dataset: DataFrame) -> "CustomerEncoderModel":
         num = self.getOrDefault(self.numericCols)
         cat = self.getOrDefault(self.categoricalCols)
-        table = conform_features(dataset, num, cat, keep=())
-        medians = fit_medians(table, num)
-        modes = fit_modes(table, cat)
-        levels_row = table.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in cat]).first()
-        levels = [list(levels_row[c] or []) for c, m in zip(cat, modes)]
-        levels = [sorted(set(lv) | ({m} if not lv else set())) for lv, m in zip(levels, modes)]
-        means, stds = fit_scaling(table.select(*impute_numeric(num, medians)), num)
+        # two aggregate passes read the table: keep it cached while fitting
+        table = conform_features(dataset, num, cat, keep=()).persist()
+        try:
+            first = table.agg(
+                *[F.median(c).alias(f"med_{c}") for c in num],
+                *[F.mode(c, True).alias(f"mode_{c}") for c in cat],
+                *[F.array_sort(F.collect_set(c)).alias(f"lv_{c}") for c in cat]).first()
+            medians = [0.0 if first[f"med_{c}"] is None else float(first[f"med_{c}"]) for c in num]
+            modes = [MISSING_TEXT if first[f"mode_{c}"] is None else first[f"mode_{c}"] for c in cat]
+            levels = [list(first[f"lv_{c}"] or []) or [m] for c, m in zip(cat, modes)]
+            means, stds = fit_scaling(table.select(*impute_numeric(num, medians)), num)
+        finally:
+            table.unpersist()
         model = CustomerEncoderModel(
             numericCols=num, categoricalCols=cat, outputCol=self.getOrDefault(self.outputCol),
             medians=medians, means=means, stds=stds, modes=modes,

@@ -1,13 +1,17 @@
 """Ingest of the raw payment log: latest version per transaction, validation, split.
 
-One ``groupBy(TransactionId)`` does the whole job: it counts the rows of each id and
-keeps the latest-loaded row with ``max_by`` (ties broken by a row hash, so the choice
-is deterministic). Both are partial aggregates, so a transaction id repeated millions of
-times is reduced map-side before the shuffle. The kept row is then validated with plain
-column expressions.
+The latest-loaded row of each TransactionId is kept with ``row_number() = 1`` over a
+window partitioned by the id and ordered by ``loaded_at`` (ties broken by a row hash, so
+the choice is deterministic). Spark plans this as a partial group limit before the
+shuffle, so an id delivered millions of times is cut to one row per map task before it
+is sent, and as one sort on the reduce side. The row count per id, needed only for the
+quarantine, is a separate hash aggregate (also partial) joined to the rejected rows
+alone. The kept row is then validated with plain column expressions.
 """
 
-from pyspark.sql import Column, DataFrame
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorecraft.columns import EVENT_TIME, REQUIRED_FIELDS
@@ -36,14 +40,16 @@ def rejection_reasons(time_col: str = EVENT_TIME) -> Column:
 
 
 def latest_versions(payments: DataFrame) -> DataFrame:
-    """One row per TransactionId: the latest-loaded version plus ``n_rows``."""
-    cols = [c for c in PAYMENT_COLUMNS]
-    order = F.struct(F.col("loaded_at"), F.xxhash64(*cols).alias("h"))
-    kept = payments.groupBy("TransactionId").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.max_by(F.struct(*[F.col(c) for c in cols if c != "TransactionId"]), order).alias("v"),
-    )
-    return kept.select("TransactionId", "v.*", "n_rows")
+    """One row per TransactionId: the latest-loaded version (all 15 columns)."""
+    order = Window.partitionBy("TransactionId").orderBy(
+        F.col("loaded_at").desc(), F.xxhash64(*PAYMENT_COLUMNS).desc())
+    return (payments.withColumn("__rn", F.row_number().over(order))
+            .where(F.col("__rn") == 1).drop("__rn"))
+
+
+def row_counts(payments: DataFrame) -> DataFrame:
+    """Rows per TransactionId, repeats included (a partial hash aggregate)."""
+    return payments.groupBy("TransactionId").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def checked_versions(payments: DataFrame) -> DataFrame:
@@ -53,7 +59,6 @@ def checked_versions(payments: DataFrame) -> DataFrame:
         *[parse_event_time(EVENT_TIME).alias(EVENT_TIME) if c == EVENT_TIME else F.col(c)
           for c in PAYMENT_COLUMNS],
         F.col(EVENT_TIME).alias("raw_time"),
-        "n_rows",
         "reasons",
     )
 
@@ -62,8 +67,11 @@ def clean_from_checked(checked: DataFrame) -> DataFrame:
     return checked.where(F.size("reasons") == 0).select(*PAYMENT_COLUMNS)
 
 
-def quarantine_from_checked(checked: DataFrame) -> DataFrame:
-    return checked.where(F.size("reasons") > 0).select(*QUARANTINE_COLUMNS)
+def quarantine_from_checked(checked: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    rejected = checked.where(F.size("reasons") > 0)
+    if "n_rows" not in rejected.columns:
+        rejected = rejected.join(counts, "TransactionId", "left")
+    return rejected.select(*QUARANTINE_COLUMNS)
 
 
 def clean_payments(payments: DataFrame) -> DataFrame:
@@ -73,7 +81,7 @@ def clean_payments(payments: DataFrame) -> DataFrame:
 
 def quarantine_payments(payments: DataFrame) -> DataFrame:
     """Transactions whose latest version fails validation, with reasons and row counts."""
-    return quarantine_from_checked(checked_versions(payments))
+    return quarantine_from_checked(checked_versions(payments), row_counts(payments))
 
 
 def write_ingest(payments: DataFrame, clean_path: str, quarantine_path: str) -> None:
@@ -89,5 +97,5 @@ def write_ingest(payments: DataFrame, clean_path: str, quarantine_path: str) ->
     checked = payments.sparkSession.read.parquet(staged)
     valid = F.col("valid").cast("boolean")
     checked.where(valid).select(*PAYMENT_COLUMNS).write.mode("overwrite").parquet(clean_path)
-    checked.where(~valid).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
-        quarantine_path)
+    quarantine_from_checked(checked.where(~valid), row_counts(payments)).write.mode(
+        "overwrite").parquet(quarantine_path)
