@@ -19,6 +19,9 @@ from scorecraft.functions import nan_to_null, parse_event_time
 from scorecraft.sources.schemas import PAYMENTS_SCHEMA
 
 PAYMENT_COLUMNS = [f.name for f in PAYMENTS_SCHEMA.fields]
+# Versions of one transaction are ordered by load time, then by every other column
+# (descending, NULLs last), so the kept version is the same however rows are partitioned.
+VERSION_ORDER = ["loaded_at"] + [c for c in PAYMENT_COLUMNS if c not in ("TransactionId", "loaded_at")]
 QUARANTINE_COLUMNS = ["TransactionId", "CustomerId", "raw_time", "loaded_at", "n_rows", "reasons"]
 
 
@@ -42,7 +45,7 @@ def rejection_reasons(time_col: str = EVENT_TIME) -> Column:
 def latest_versions(payments: DataFrame) -> DataFrame:
     """One row per TransactionId: the latest-loaded version (all 15 columns)."""
     order = Window.partitionBy("TransactionId").orderBy(
-        F.col("loaded_at").desc(), F.xxhash64(*PAYMENT_COLUMNS).desc())
+        *[F.col(c).desc_nulls_last() for c in VERSION_ORDER])
     return (payments.withColumn("__rn", F.row_number().over(order))
             .where(F.col("__rn") == 1).drop("__rn"))
 

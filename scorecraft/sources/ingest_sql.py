@@ -23,7 +23,12 @@ CLEAN_PAYMENTS_CTE = """
 WITH ranked AS (
   SELECT *,
          count(*) OVER (PARTITION BY TransactionId) AS n_rows,
-         row_number() OVER (PARTITION BY TransactionId ORDER BY loaded_at DESC) AS rn
+         row_number() OVER (PARTITION BY TransactionId ORDER BY loaded_at DESC NULLS LAST,
+           AccountId DESC NULLS LAST, CustomerId DESC NULLS LAST, CurrencyCode DESC NULLS LAST,
+           CountryCode DESC NULLS LAST, ProviderId DESC NULLS LAST, ProductId DESC NULLS LAST,
+           ProductCategory DESC NULLS LAST, ChannelId DESC NULLS LAST, Amount DESC NULLS LAST,
+           Value DESC NULLS LAST, TransactionStartTime DESC NULLS LAST,
+           PricingStrategy DESC NULLS LAST, FraudResult DESC NULLS LAST) AS rn
   FROM payments
 ),
 checked AS (

@@ -43,16 +43,15 @@ def read_payment_stream(spark: SparkSession, folder: str, pattern: str = "*.parq
 
 
 def _order():
-    return F.struct(F.col("loaded_at"), F.col("version_hash"))
+    """Version order of the batch ingest: load time, then the other columns (NULLs lowest)."""
+    return F.struct(*[F.col(c) for c in ingest.VERSION_ORDER])
 
 
 def batch_versions(batch: DataFrame, batch_id: int) -> DataFrame:
     """Latest version per TransactionId within a batch, with its row count."""
-    hashed = batch.withColumn("version_hash", F.xxhash64(*RAW_COLUMNS))
-    agg = hashed.groupBy("TransactionId").agg(
+    agg = batch.groupBy("TransactionId").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.max_by(F.struct(*[c for c in RAW_COLUMNS if c != "TransactionId"], "version_hash"),
-                 _order()).alias("v"))
+        F.max_by(F.struct(*[c for c in RAW_COLUMNS if c != "TransactionId"]), _order()).alias("v"))
     return agg.select("TransactionId", "v.*", "n_rows", F.lit(batch_id).cast("long").alias("last_batch"))
 
 
@@ -67,7 +66,7 @@ def merge_versions(batch_id: int):
         cols = [c for c in existing.columns if c not in ("TransactionId", "n_rows", "last_batch")]
         agg = both.groupBy("TransactionId").agg(
             F.sum("n_rows").alias("n_rows"), F.max("last_batch").alias("last_batch"),
-            F.max_by(F.struct(*cols), F.struct("loaded_at", "version_hash")).alias("v"))
+            F.max_by(F.struct(*cols), _order()).alias("v"))
         return agg.select("TransactionId", "v.*", "n_rows", "last_batch").select(*existing.columns)
     return merge
 
