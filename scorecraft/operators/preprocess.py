@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorecraft.columns import CATEGORICAL_INPUTS, KEY, NUMERIC_INPUTS
+from scorecraft.operators.quantiles import exact_medians
 
 MISSING_TEXT = "missing"
 
@@ -44,8 +45,7 @@ def conform_features(table: DataFrame, numeric: Sequence[str] = NUMERIC_INPUTS,
 
 def fit_medians(table: DataFrame, columns: Sequence[str]) -> list[float]:
     """Exact interpolated median per column; 0.0 for a column with no value."""
-    row = table.agg(*[F.median(c).alias(c) for c in columns]).first()
-    return [0.0 if row[c] is None else float(row[c]) for c in columns]
+    return [0.0 if m is None else float(m) for m in exact_medians(table, list(columns))]
 
 
 def fit_modes(table: DataFrame, columns: Sequence[str]) -> list[str]:
@@ -98,10 +98,9 @@ class CustomerEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultP
         table = conform_features(dataset, num, cat, keep=()).persist()
         try:
             first = table.agg(
-                *[F.median(c).alias(f"med_{c}") for c in num],
                 *[F.mode(c, True).alias(f"mode_{c}") for c in cat],
                 *[F.array_sort(F.collect_set(c)).alias(f"lv_{c}") for c in cat]).first()
-            medians = [0.0 if first[f"med_{c}"] is None else float(first[f"med_{c}"]) for c in num]
+            medians = fit_medians(table, num)
             modes = [MISSING_TEXT if first[f"mode_{c}"] is None else first[f"mode_{c}"] for c in cat]
             levels = [list(first[f"lv_{c}"] or []) or [m] for c, m in zip(cat, modes)]
             means, stds = fit_scaling(table.select(*impute_numeric(num, medians)), num)

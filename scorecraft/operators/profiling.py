@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from scorecraft.columns import EVENT_TIME
 from scorecraft.functions import nan_to_null, parse_event_time
+from scorecraft.operators.quantiles import exact_quantiles
 
 DOUBLE_TYPES = ("double", "float")
 
@@ -193,12 +194,14 @@ def correlation_matrix(df: DataFrame, columns=("Amount", "Value")) -> DataFrame:
 
 
 def amount_outliers(df: DataFrame, column: str = "Amount") -> DataFrame:
-    """Box-plot summary: exact interpolated quartiles, 1.5 IQR fences, whiskers, outliers."""
+    """Box-plot summary: exact interpolated quartiles, 1.5 IQR fences, whiskers, outliers.
+
+    The quartiles come from the bracketed exact quantiles (three small jobs); fences,
+    whiskers and outlier counts are then one aggregate with the quartiles as literals.
+    """
     x = _amounts(df, column)
-    q = x.agg(F.count(F.lit(1)).alias("n"),
-              F.percentile("x", [0.25, 0.5, 0.75]).alias("qs"))
-    q = q.select("n", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"),
-                 F.col("qs")[2].alias("q3"))
+    n, (q1, med, q3) = exact_quantiles(x, "x", [0.25, 0.5, 0.75])
+    q = df.sparkSession.createDataFrame([(n, q1, med, q3)], "n long, q1 double, median double, q3 double")
     q = q.withColumn("lower_fence", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "upper_fence", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     side = x.crossJoin(F.broadcast(q.select("lower_fence", "upper_fence"))).agg(
