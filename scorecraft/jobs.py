@@ -331,6 +331,13 @@ def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def score_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk-band summary of the customer decisions (scoring them if not yet stored)."""
+    path = storage.dataset_dir(spark, data_dir, "decisions", "customers")
+    table = spark.read.parquet(path) if storage.exists(spark, path) else score_customers(spark, data_dir)
+    return scoring.score_band_summary(table)
+
+
 # ---------------------------------------------------------------- scoring requests
 
 def flatten_requests(spark: SparkSession, data_dir: str) -> DataFrame:
