@@ -47,6 +47,7 @@ def roc_auc_value(scored: DataFrame, label: str = LABEL, prob: str = "probabilit
 
 
 def roc_auc(scored: DataFrame, label: str = LABEL, prob: str = "probability") -> DataFrame:
+    scored = scored.select(label, prob).checkpoint(eager=True)
     counts = scored.agg(F.count_if(F.col(label) == 1).alias("n_pos"),
                         F.count_if(F.col(label) == 0).alias("n_neg"))
     auc = roc_auc_value(scored, label, prob)

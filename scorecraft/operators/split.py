@@ -47,7 +47,12 @@ def label_rank(df: DataFrame, label: str = LABEL, seed: int = 42, key: str = KEY
 
 def stratified_split(df: DataFrame, label: str = LABEL, share: float = 0.2, seed: int = 42,
                      key: str = KEY) -> DataFrame:
-    """Adds ``is_test`` to ``df`` (one row per key)."""
+    """Adds ``is_test`` to ``df`` (one row per key).
+
+    The input is read three times (label counts, bucket sizes, ranks), so it is
+    checkpointed first.
+    """
+    df = df.checkpoint(eager=True)
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     quotas = label_quotas(counts, share)
     quota_map = F.create_map(*[F.lit(x) for kv in quotas.items() for x in kv])

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -133,13 +134,22 @@ def train_and_select_model(spark: SparkSession, customers: DataFrame, out: str,
     test = split.where(F.col("is_test")).drop("is_test")
     encoder = CustomerEncoder().fit(train)
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    board, fitted = [], {}
-    for name in candidates:
+    train = train.checkpoint(eager=True)
+    test = test.checkpoint(eager=True)
+
+    def run(name):
         model, params = fit_candidate(name, encoder, train, seed)
         path = f"{p['models']}/{run_id}/{name}"
         model.write().overwrite().save(path)
+        return name, model, evaluate(model, test), params, path
+
+    # the candidates are independent: their Spark jobs run side by side
+    with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
+        results = list(pool.map(run, candidates))
+    board, fitted = [], {}
+    for name, model, metrics_row, params, path in results:
         fitted[name] = model
-        board.append((name, evaluate(model, test), params, path))
+        board.append((name, metrics_row, params, path))
     best = None
     for i, (name, m, _, _) in enumerate(board):
         auc = m["roc_auc"] if m["roc_auc"] is not None else float("-inf")
