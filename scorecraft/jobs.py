@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecraft import storage
-from scorecraft.columns import CATEGORICAL_INPUTS, KEY, LABEL, NUMERIC_INPUTS, RFM_COLUMNS
+from scorecraft.columns import KEY, LABEL
 from scorecraft.operators import customer as cust
 from scorecraft.operators import labels as lab
-from scorecraft.operators import explain, metrics, models, monitoring, profiling, scorecard, selection
+from scorecraft.operators import explain, models, monitoring, profiling, scorecard, selection
 from scorecraft.operators.split import stratified_folds
 from scorecraft.operators.preprocess import CustomerEncoder, CustomerEncoderModel, conform_features
 from scorecraft.plans import scoring, training

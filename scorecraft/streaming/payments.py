@@ -28,7 +28,7 @@ from scorecraft.functions import elapsed_days, parse_event_time
 from scorecraft.operators import customer as cust
 from scorecraft.sources import ingest
 from scorecraft.sources.schemas import PAYMENTS_SCHEMA
-from scorecraft.sources.tables import KeyedTable, replace_by_key
+from scorecraft.sources.tables import KeyedTable
 
 RAW_COLUMNS = [f.name for f in PAYMENTS_SCHEMA.fields]
 LATE_LIMIT_DAYS = 15
