@@ -82,6 +82,7 @@ def test_approx_quantiles_rank_error(spark, sf01):
 
 
 def test_duplicates_treat_nan_and_null_as_equal(spark):
+    # made-up transaction ids and amounts
     rows = [
         ("T1", None, float("nan"), "2024-01-01 00:00:00"),
         ("T1", None, float("nan"), "2024-01-02 00:00:00"),
