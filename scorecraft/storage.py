@@ -24,9 +24,15 @@ def storage_root(spark: SparkSession) -> str:
 
 
 def dataset_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """A folder for outputs derived from the tables in ``data_dir``."""
+    """A folder for outputs derived from the tables in ``data_dir``.
+
+    Keyed by the input folder and the library version, so stored models, labels and
+    stream checkpoints are only ever read back by the code that wrote them.
+    """
+    from scorecraft import __version__
+
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return "/".join([storage_root(spark), "scorecraft", tag, *parts])
+    return "/".join([storage_root(spark), "scorecraft", __version__, tag, *parts])
 
 
 def exists(spark: SparkSession, path: str) -> bool:
