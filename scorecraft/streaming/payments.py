@@ -6,10 +6,10 @@ every micro-batch is merged into keyed tables by ``foreachBatch``:
 - ``transactions`` (by TransactionId): the latest-loaded raw version of every
   transaction, its row count and the last batch that changed it. The clean log and the
   quarantine are views of it, validated exactly as the batch ingest validates.
-- ``customer_rows`` (rows by TransactionId, bucketed by CustomerId): the clean rows,
-  laid out so that one customer's rows sit in one bucket.
-- ``customer_aggregates`` (by CustomerId): features of every customer; only customers
-  whose rows changed in a batch are recomputed, from their bucket of ``customer_rows``.
+- ``customer_aggregates`` (by CustomerId): additive per-customer state (counts, sums,
+  sums of squares, value counts, extremes). A batch adds the versions it brought and
+  subtracts the versions they replaced, so its cost follows the batch, not the history
+  of the customers it touches (the heavy customer included); see ``customer_state``.
 - ``spend_versions`` / ``daily_spend``: versions that arrived within 15 days of their
   event time, and per (customer, day) debit and credit totals. Versions of days older
   than the 15-day horizon are dropped from the state as their buckets are rewritten.
@@ -20,7 +20,7 @@ merged and does not count them again; progress is kept in the stream checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorecraft.columns import EVENT_TIME, FEATURE_COLUMNS, KEY
@@ -29,6 +29,7 @@ from scorecraft.operators import customer as cust
 from scorecraft.sources import ingest
 from scorecraft.sources.schemas import PAYMENTS_SCHEMA
 from scorecraft.sources.tables import KeyedTable
+from scorecraft.streaming import customer_state as cstate
 
 RAW_COLUMNS = [f.name for f in PAYMENTS_SCHEMA.fields]
 LATE_LIMIT_DAYS = 15
@@ -42,17 +43,26 @@ def read_payment_stream(spark: SparkSession, folder: str, pattern: str = "*.parq
     return reader.parquet(folder)
 
 
-def _order():
-    """Version order of the batch ingest: load time, then the other columns (NULLs lowest)."""
-    return F.struct(*[F.col(c) for c in ingest.VERSION_ORDER])
+def _latest_first() -> Window:
+    """Versions of a transaction, latest first, in the batch ingest's version order."""
+    return Window.partitionBy("TransactionId").orderBy(
+        *[F.col(c).desc_nulls_last() for c in ingest.VERSION_ORDER])
+
+
+def _pick_latest(df: DataFrame, sums: dict) -> DataFrame:
+    """Keep each transaction's latest version; ``sums`` maps output column -> Column over all versions."""
+    order = _latest_first()
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = df.withColumn("__rn", F.row_number().over(order))
+    for name, agg in sums.items():
+        ranked = ranked.withColumn(name, agg.over(whole))
+    return ranked.where(F.col("__rn") == 1).drop("__rn")
 
 
 def batch_versions(batch: DataFrame, batch_id: int) -> DataFrame:
     """Latest version per TransactionId within a batch, with its row count."""
-    agg = batch.groupBy("TransactionId").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.max_by(F.struct(*[c for c in RAW_COLUMNS if c != "TransactionId"]), _order()).alias("v"))
-    return agg.select("TransactionId", "v.*", "n_rows", F.lit(batch_id).cast("long").alias("last_batch"))
+    picked = _pick_latest(batch.select(*RAW_COLUMNS), {"n_rows": F.count(F.lit(1))})
+    return picked.withColumn("last_batch", F.lit(batch_id).cast("long"))
 
 
 def merge_versions(batch_id: int):
@@ -63,11 +73,9 @@ def merge_versions(batch_id: int):
         done = existing.where(F.col("last_batch") >= batch_id).select("TransactionId")
         fresh = changes.join(done, "TransactionId", "left_anti")
         both = existing.unionByName(fresh)
-        cols = [c for c in existing.columns if c not in ("TransactionId", "n_rows", "last_batch")]
-        agg = both.groupBy("TransactionId").agg(
-            F.sum("n_rows").alias("n_rows"), F.max("last_batch").alias("last_batch"),
-            F.max_by(F.struct(*cols), _order()).alias("v"))
-        return agg.select("TransactionId", "v.*", "n_rows", "last_batch").select(*existing.columns)
+        picked = _pick_latest(both.withColumnRenamed("n_rows", "__n").withColumnRenamed("last_batch", "__b"),
+                              {"n_rows": F.sum("__n"), "last_batch": F.max("__b")})
+        return picked.drop("__n", "__b").select(*existing.columns)
     return merge
 
 
@@ -85,7 +93,6 @@ class PaymentState:
     def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark = spark
         self.transactions = KeyedTable(spark, f"{root}/transactions", ["TransactionId"], buckets=buckets)
-        self.customer_rows = KeyedTable(spark, f"{root}/customer_rows", ["TransactionId"], [KEY], buckets)
         self.customers = KeyedTable(spark, f"{root}/customer_aggregates", [KEY], buckets=buckets)
         self.spend_versions = KeyedTable(spark, f"{root}/spend_versions", ["TransactionId"], buckets=buckets)
         self.daily = KeyedTable(spark, f"{root}/daily_spend", [KEY, "day"], buckets=buckets)
@@ -98,7 +105,7 @@ class PaymentState:
         return ingest.quarantine_from_checked(checked_from_versions(self.transactions.read()))
 
     def customer_features(self) -> DataFrame:
-        agg = cust.with_snapshot(self.customers.read(), None)
+        agg = cust.with_snapshot(cstate.features_from_state(self.customers.read()), None)
         return agg.select(KEY, elapsed_days(F.col("snapshot"), F.col("last_event")).alias("Recency"),
                           *FEATURE_COLUMNS[1:])
 
@@ -132,35 +139,36 @@ class PaymentState:
             self._update_spend(batch, batch_id)
 
     def _update_customers(self, before: DataFrame | None, after: DataFrame) -> None:
-        clean_after = ingest.clean_from_checked(checked_from_versions(after))
-        changed_ids = after.select("TransactionId")
-        old_cust = before.select(KEY).where(F.col(KEY).isNotNull()) if before is not None else None
-        new_cust = clean_after.select(KEY)
-        touched_by = [new_cust] + ([old_cust] if old_cust is not None else [])
-
-        def rows_merge(existing, changes):
-            if existing is None:
-                return changes
-            kept = existing.join(changed_ids, "TransactionId", "left_anti")
-            return kept.unionByName(changes)
-
-        self.customer_rows.upsert(clean_after, rows_merge, extra_touched=touched_by[1:])
-        changed = new_cust if old_cust is None else new_cust.unionByName(old_cust)
-        changed = changed.distinct().checkpoint(eager=True)
-        touched = self.customers.touched(changed)
-        rows = self.customer_rows.read_buckets(self.customers_rows_buckets(changed))
-        fresh = cust.customer_aggregates(rows.join(changed, KEY, "left_semi"))
-
-        def cust_merge(existing, changes):
-            if existing is None:
-                return changes
-            return existing.join(changed, KEY, "left_anti").unionByName(changes)
-
+        """Add the batch's changes to the additive customer state (see ``customer_state``)."""
+        cols = ingest.PAYMENT_COLUMNS
+        new = ingest.clean_from_checked(checked_from_versions(after)).select(
+            "TransactionId", F.struct(*cols).alias("nv"))
+        if before is None:
+            changed = new.withColumn("ov", F.lit(None).cast(new.schema["nv"].dataType))
+        else:
+            old = ingest.clean_from_checked(checked_from_versions(before)).select(
+                "TransactionId", F.struct(*cols).alias("ov"))
+            changed = old.join(new, "TransactionId", "full_outer").where(~F.col("ov").eqNullSafe(F.col("nv")))
+        signed = cstate.signed_rows(changed.where(F.col("ov").isNotNull()).select("ov.*"), -1).unionByName(
+            cstate.signed_rows(changed.where(F.col("nv").isNotNull()).select("nv.*"), 1))
+        # the delta reads the signed rows five times (sums and four value counts)
+        delta = cstate.aggregate_signed(signed.checkpoint(eager=True)).checkpoint(eager=True)
+        if delta.isEmpty():
+            return
+        touched = self.customers.touched(delta)
         existing = self.customers.read_buckets(touched)
-        self.customers.write_buckets(cust_merge(existing, fresh), touched)
-
-    def customers_rows_buckets(self, customers: DataFrame) -> list[int]:
-        return self.customer_rows.touched(customers)
+        merged, rebuild = cstate.apply_delta(existing, delta)
+        merged = merged.checkpoint(eager=True)
+        if not merged.where("__rebuild").isEmpty():
+            # a replaced row held an extreme of its customer: rebuild those customers from rows
+            rows = ingest.clean_from_checked(checked_from_versions(self.transactions.read()))
+            fresh = cstate.state_from_rows(rows.join(rebuild, KEY, "left_semi"))
+            merged = merged.where(~F.col("__rebuild")).drop("__rebuild").unionByName(fresh)
+        else:
+            merged = merged.drop("__rebuild")
+        kept = existing.join(delta.select(KEY), KEY, "left_anti") if existing is not None else None
+        merged = merged.where(F.col("n") > 0)
+        self.customers.write_buckets(merged if kept is None else kept.unionByName(merged), touched)
 
     def _update_spend(self, batch: DataFrame, batch_id: int) -> None:
         ts = parse_event_time(EVENT_TIME)
