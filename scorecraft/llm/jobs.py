@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorecraft.llm.archives import read_archives, write_archives
 from scorecraft.llm.exact_search import exact_top_k
+from scorecraft.llm.fingerprints import compare_versions
 from scorecraft.llm.mixing import mix_sources
 from scorecraft.llm.repeated_passages import cut_repeated_passages
 from scorecraft.llm.sharding import sharded
 from scorecraft.llm.similarity_join import ngram_jaccard_join
+from scorecraft.llm.staging import new_folder
+from scorecraft.llm.tokens import decode, encode
+from scorecraft.llm.toxicity import fit_toxicity, labelled_documents, score_toxicity
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +42,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and an edited version, and how alike they and its neighbour are."""
+    return compare_versions(documents(spark, data_dir))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products for one vector in fifty, on components in steps of 1/256."""
     rows = spark.read.parquet(f"{data_dir}/embeddings.parquet")
@@ -45,3 +57,31 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from each document."""
     return mix_sources(documents(spark, data_dir)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def tokenizer_path() -> str:
+    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    path = tokenizer_path()
+    return decode(encode(documents(spark, data_dir), path), path).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels; the rest is held out."""
+    docs = documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
+    scores = score_toxicity(docs, fit_toxicity(labelled_documents(docs, labels)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to web archives and read back."""
+    path = new_folder(spark, "archives")
+    manifest = write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
+    return read_archives(manifest, path).drop("url", "html")
