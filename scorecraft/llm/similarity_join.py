@@ -31,6 +31,8 @@ WIDTH = 64
 SECOND = 4
 #: n-grams or documents of one block when a large group is checked exactly.
 BLOCK_NGRAMS, BLOCK_DOCS = 1 << 20, 1024
+#: Sketches of one block in buckets that no branch can split.
+BLOCK_SKETCHES = 4096
 
 
 def ngram_set(text: bytes | None, ngram: int) -> np.ndarray:
@@ -45,7 +47,7 @@ def _sketches(ngram: int, seed: int):
         for batch in batches:
             texts = batch.column("text").to_pylist()
             keys, sizes = np.zeros((2, len(texts)), np.uint64), np.zeros(len(texts), np.int32)
-            lows = np.zeros((len(texts), WIDTH), np.uint32)
+            lows = np.zeros((len(texts), WIDTH), np.uint16)
             for i, text in enumerate(texts):
                 grams = ngram_set(text, ngram)
                 sizes[i] = len(grams)
@@ -53,12 +55,12 @@ def _sketches(ngram: int, seed: int):
                     continue
                 keys[0, i], keys[1, i] = grams.sum(), mixed(grams + np.uint64(1)).sum()
                 lows[i] = np.min([
-                    ((part[:, None] * factors) >> np.uint64(32)).min(axis=0)
-                    for part in np.split(grams, range(4096, len(grams), 4096))], axis=0)
+                    (part[:, None] * factors).min(axis=0)
+                    for part in np.split(grams, range(4096, len(grams), 4096))], axis=0) >> np.uint64(16) & np.uint64(0xFFFF)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(keys[0].view(np.int64)), pa.array(keys[1].view(np.int64)),
                 pa.array(sizes),
-                pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * WIDTH, pa.array(lows.ravel().view(np.int32))),
+                pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * WIDTH, pa.array(lows.ravel().view(np.int16))),
             ], ["doc_id", "key_1", "key_2", "n_ngrams", "sketch"])
 
     return run
@@ -86,24 +88,26 @@ def _branches(frontier: DataFrame) -> DataFrame:
 
 
 def _alike(least: float):
-    """Within each bucket, link the documents whose sketches agree in enough coordinates."""
+    """Within each bucket, link the documents whose sketches agree in enough coordinates.
+
+    Each document found is compared with those not found yet, so a bucket of near copies
+    takes little more than one pass.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = [], []
             for members in batch.column("members"):
-                rows = members.values
-                reps = rows.field("rep").to_numpy()
-                low = rows.field("sketch").flatten().to_numpy().reshape(-1, WIDTH)
-                near = np.stack([(low == x).sum(axis=1) >= least * WIDTH for x in low])
-                label = np.argsort(np.argsort(reps))
-                while True:
-                    lower = np.where(near, label, len(reps)).min(axis=1)
-                    if (lower == label).all():
-                        break
-                    label = lower
-                root = np.sort(reps)[label]
-                a.append(reps[root != reps])
-                b.append(root[root != reps])
+                reps = members.values.field("rep").to_numpy()
+                low = members.values.field("sketch").flatten().to_numpy().reshape(-1, WIDTH)
+                left = np.argsort(reps)
+                while len(left):
+                    root, found, left = reps[left[0]], [left[0]], left[1:]
+                    while found and len(left):
+                        near = (low[left] == low[found.pop()]).sum(axis=1) >= least * WIDTH
+                        found += (new := left[near]).tolist()
+                        left = left[~near]
+                        a.append(reps[new])
+                        b.append(np.full(len(new), root))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x) if x else np.empty(0, np.int64), pa.int64()) for x in (a, b)], ["a", "b"])
 
     return run
@@ -117,26 +121,26 @@ def _dealt(rows: DataFrame, blocks) -> DataFrame:
 
 
 def _candidates(sketches: DataFrame, threshold: float, recall: float, limit: int, depth: int, seed: int) -> DataFrame:
-    """Edges (a, b) that connect all documents whose sketches look similar."""
-    edges, done, reached = None, 0, 2
-    while (runs := runs_needed(reached, threshold, recall)) > done:
-        roots = F.array(*[F.xxhash64(F.lit(seed), F.lit(k)) for k in range(done, runs)])
-        frontier = sketches.select("rep", "sketch", F.explode(roots).alias("node"))
-        for level in range(1, depth + 1):
-            branches = _branches(frontier)
-            sizes = branches.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-            nodes = staged(branches.join(sizes, "node"), "buckets")
-            small = nodes if level == depth else nodes.where(F.col("size") <= limit)
-            buckets = _dealt(small.join(sketches, "rep"), F.ceil(F.col("size") / limit)) \
-                .groupBy("node", "i", "j").agg(F.collect_list(F.struct("rep", "sketch")).alias("members"))
-            found = staged(buckets.select("members").mapInArrow(_alike(threshold - 0.2), "a long, b long").distinct(), "candidates")
-            edges = found if edges is None else edges.unionByName(found)
-            reached = max(reached, level)
-            large = nodes.where(F.col("size") > limit)
-            if level == depth or large.isEmpty():
-                break
-            frontier = large.select("node", "rep").join(sketches, "rep")
-        done = runs
+    """Edges (a, b) that connect all documents whose sketches look similar.
+
+    All runs go down their trees together. Whatever is still crowded at the last level is
+    compared in large blocks.
+    """
+    roots = F.array(*[F.xxhash64(F.lit(seed), F.lit(k)) for k in range(runs_needed(depth, threshold, recall))])
+    frontier, edges = sketches.withColumn("node", F.explode(roots)), None
+    for level in range(1, depth + 1):
+        branches = _branches(frontier)
+        sizes = branches.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+        nodes = staged(branches.join(sizes, "node").join(sketches.hint("merge"), "rep"), "buckets")
+        block = BLOCK_SKETCHES if level == depth else limit
+        small = nodes if level == depth else nodes.where(F.col("size") <= limit)
+        buckets = _dealt(small, F.ceil(F.col("size") / block)).groupBy("node", "i", "j").agg(F.collect_list(F.struct("rep", "sketch")).alias("members"))
+        found = staged(buckets.select("members").mapInArrow(_alike(threshold - 0.2), "a long, b long").distinct(), "candidates")
+        edges = found if edges is None else edges.unionByName(found)
+        frontier = nodes.where(F.col("size") > limit)
+        if frontier.isEmpty():
+            break
+        sketches = staged(frontier.select("rep", "sketch").dropDuplicates(["rep"]), "crowded")
     return edges
 
 
@@ -195,18 +199,18 @@ def ngram_jaccard_join(docs: DataFrame, ngram: int = 5, threshold: float = 0.8,
     small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     profiles = staged(texts.mapInArrow(
-        _sketches(ngram, seed), "doc_id long, key_1 long, key_2 long, n_ngrams int, sketch array<int>"), "sketches")
+        _sketches(ngram, seed), "doc_id long, key_1 long, key_2 long, n_ngrams int, sketch array<short>"), "sketches")
     worded = profiles.where("n_ngrams > 0 and doc_id is not null")
     keys = ["key_1", "key_2", "n_ngrams"]
     sets = staged(worded.groupBy(*keys).agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies")), "sets")
-    sketches = staged(worded.join(sets.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
+    sketches = staged(worded.join(sets.select(F.col("rep").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
                       .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("rep"), "sketch"), "representatives")
 
     groups = connected_components(_candidates(sketches, threshold, recall, bucket, depth, seed))
     members = staged(groups.join(sets, groups.node == sets.rep).select("component", "rep", "copies", "n_ngrams"), "groups")
     blocks = members.groupBy("component").agg(F.greatest(
         F.ceil(F.sum("n_ngrams") / BLOCK_NGRAMS), F.ceil(F.count("*") / BLOCK_DOCS)).alias("blocks"))
-    pairs = _dealt(members.join(blocks, "component").join(texts, F.col("rep") == F.col("doc_id")), F.col("blocks"))
+    pairs = _dealt(members.join(blocks, "component").hint("merge").join(texts, F.col("rep") == F.col("doc_id")), F.col("blocks"))
     checked = staged(pairs.select("component", "i", "j", "own", "rep", "copies", "text").groupBy("component", "i", "j")
                      .applyInPandas(_checked(ngram, threshold), "rep long, links long, root long"), "links")
 
