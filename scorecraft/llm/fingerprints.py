@@ -67,11 +67,11 @@ def differing_digests(versions: DataFrame, size: float = 2.0) -> DataFrame:
     """Number of digests in which pairs of versions differ: doc_id, pair, differing.
 
     ``versions`` has doc_id, pair and the digest arrays a and b. Tables have ``size`` cells
-    for every digest, and twice as many on each new attempt.
+    for every digest, and four times as many on each new attempt.
     """
     found, left = None, versions
     while True:
-        cells = F.greatest(F.lit(8), F.ceil((F.size("a") + F.size("b")) * size / SUBTABLES)).cast("int")
+        cells = F.greatest(F.lit(16), F.ceil((F.size("a") + F.size("b")) * size / SUBTABLES)).cast("int")
         signed = lambda side, n: F.transform(side, lambda d: F.struct(d.alias("digests"), F.lit(n).cast("long").alias("n")))
         table = (left.repartition("doc_id").select("doc_id", "pair", cells.alias("cells"), F.inline(F.concat(signed("a", 1), signed("b", -1))))
                  .withColumn("subtable", F.explode(F.array(*map(F.lit, range(SUBTABLES)))))
@@ -87,7 +87,7 @@ def differing_digests(versions: DataFrame, size: float = 2.0) -> DataFrame:
         stuck = done.where("stuck >= 0").select("doc_id", "pair")
         if stuck.isEmpty():
             return found
-        left, size = versions.join(stuck, ["doc_id", "pair"], "left_semi"), size * 2
+        left, size = versions.join(stuck, ["doc_id", "pair"], "left_semi"), size * 4
 
 
 def _next_ids(ids: DataFrame) -> DataFrame:
