@@ -70,10 +70,12 @@ def differing_digests(versions: DataFrame, size: float = 2.0) -> DataFrame:
     for every digest, and four times as many on each new attempt.
     """
     found, left = None, versions
+    # A few bytes of digests become many cells, so partitions must not be merged by their size in bytes.
+    parts = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
         cells = F.greatest(F.lit(16), F.ceil((F.size("a") + F.size("b")) * size / SUBTABLES)).cast("int")
         signed = lambda side, n: F.transform(side, lambda d: F.struct(d.alias("digests"), F.lit(n).cast("long").alias("n")))
-        table = (left.repartition("doc_id").select("doc_id", "pair", cells.alias("cells"), F.inline(F.concat(signed("a", 1), signed("b", -1))))
+        table = (left.repartition(parts, "doc_id").select("doc_id", "pair", cells.alias("cells"), F.inline(F.concat(signed("a", 1), signed("b", -1))))
                  .withColumn("subtable", F.explode(F.array(*map(F.lit, range(SUBTABLES)))))
                  .withColumn("cell", cell_of(F.col("digests"), F.col("subtable"), F.col("cells"))).withColumn("sums", F.xxhash64("digests")))
         table = _summed(table)
