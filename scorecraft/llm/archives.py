@@ -52,6 +52,7 @@ def record(page_id: int, url: str | None, html: bytes, digest: str, response: in
 
 
 def _writer(path: str, file_bytes: int, date: str):
+    """Write sorted pages to files. A row without html comes before its page and has its digest and response."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, folder = FileSystem.from_uri(path)
         done, data, pages, shard, part = [], bytearray(), [], None, 0
@@ -69,10 +70,13 @@ def _writer(path: str, file_bytes: int, date: str):
 
         for batch in batches:
             for row in batch.to_pylist():
+                if row["html"] is None:
+                    digest, response = row["digest"], row["response"]
+                    continue
                 if row["shard"] != shard:
                     close()
                     shard, part = row["shard"], 0
-                data += gzip.compress(record(row["page_id"], row["url"], row["html"], row["digest"], row["response"], date), 4, mtime=0)
+                data += gzip.compress(record(row["page_id"], row["url"], row["html"], digest, response, date), 4, mtime=0)
                 pages.append(row["page_id"])
                 if len(data) >= file_bytes:
                     close()
@@ -88,14 +92,14 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000, file_by
                    date: str = "2025-01-01T00:00:00Z") -> DataFrame:
     """Write a record for every page to the folder ``path`` and return the manifest.
 
-    ``pages`` has page_id (unique), url and html. Of equal payloads of at least
+    ``pages`` has page_id (unique; rows that repeat a page are written as often), url and html. Of equal payloads of at least
     ``least_bytes`` bytes the page with the largest page_id is the response and the others
     refer to it; smaller payloads are all stored. Null html is an empty payload, a null or
     empty url becomes urn:page:<id>, and white space in a url is escaped. Rows without a
     page_id are left out. Other columns are ignored. No rows give a manifest without files.
 
     ``path`` must be a folder that all executors reach, as a URI or an absolute path. Shards
-    hold about ``shard_pages`` pages each, cut at ids that a hash draws, so equal tables
+    hold about ``shard_pages`` pages each, cut at every 16th of the ids that a hash draws, so equal tables
     give equal files whatever the cluster.
     """
     spark = pages.sparkSession
@@ -103,17 +107,20 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000, file_by
     html = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     known = pages.where("page_id is not null").select(F.col("page_id").cast("long"), "url", html.alias("html"))
     payloads = staged(known.select("page_id", F.sha1("html").alias("digest"), F.octet_length("html").alias("size")), "payloads")
-    cuts = np.array(sorted(r.page_id for r in payloads.where(F.pmod(F.xxhash64("page_id"), F.lit(shard_pages)) == 0).select("page_id").distinct().collect()), np.int64)
+    drawn = payloads.where(F.pmod(F.xxhash64("page_id"), F.lit(max(1, shard_pages // 16))) == 0).select("page_id").distinct()
+    cuts = np.array(sorted(r.page_id for r in drawn.collect())[15::16], np.int64)
 
     def shard(ids: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(cuts, ids.to_numpy(), "right").astype(np.int32))
 
     large = F.col("size") >= least_bytes
     stored = payloads.where(large).groupBy("digest", "size").agg(F.max("page_id").alias("stored"))
-    plan = payloads.join(stored, ["digest", "size"], "left").select(
-        "page_id", "digest", F.coalesce("stored", "page_id").alias("response"), F.arrow_udf(shard, "int")("page_id").alias("shard")).dropDuplicates(["page_id"])
-    FileSystem.from_uri(path)[0].create_dir(FileSystem.from_uri(path)[1])
-    rows = known.join(plan, "page_id").repartition("shard").sortWithinPartitions("shard", "page_id")
+    plan = payloads.join(stored, ["digest", "size"], "left").select("page_id", "digest", F.coalesce("stored", "page_id").alias("response"))
+    fs, folder = FileSystem.from_uri(path)
+    fs.create_dir(folder)
+    # Pages and what is known of them meet by sorting, so html moves only once.
+    rows = (known.unionByName(plan, allowMissingColumns=True).withColumn("shard", F.arrow_udf(shard, "int")("page_id"))
+            .repartition("shard").sortWithinPartitions("shard", "page_id", F.col("html").isNotNull()))
     manifest = rows.select("page_id", "url", "html", "digest", "response", "shard").mapInArrow(_writer(path, file_bytes, date), MANIFEST)
     manifest.write.parquet(f"{path}/manifest")
     return spark.read.schema(manifest.schema).parquet(f"{path}/manifest")
@@ -166,5 +173,5 @@ def read_archives(manifest: DataFrame, path: str) -> DataFrame:
                             rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return manifest.select("file").repartition("file").mapInArrow(
+    return manifest.select("file").repartition(max(1, manifest.count())).mapInArrow(
         run, "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, html binary")
