@@ -162,7 +162,7 @@ def current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the account register into the account table; return the current records."""
-    path = storage.dataset_dir(spark, data_dir, "accounts")
+    path = storage.growing_dir(spark, data_dir, "accounts")
     table = accounts.upsert_account_table(spark, raw_accounts(spark, data_dir), path)
     return accounts.current_accounts(table)
 
@@ -368,8 +368,9 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_stream_state(spark: SparkSession, data_dir: str) -> pay_stream.PaymentState:
     """Run the payment stream over the landed log (the payments file of ``data_dir``)."""
     storage.ensure_utc(spark)
-    root = storage.dataset_dir(spark, data_dir, "stream", "payments")
-    source = pay_stream.read_payment_stream(spark, data_dir, pattern="payments.parquet")
+    root = storage.growing_dir(spark, data_dir, "stream", "payments")
+    # As a pattern, the path may be a single file or a folder of part files.
+    source = pay_stream.read_payment_stream(spark, f"{data_dir}/payments.parque[t]")
     return pay_stream.run_payment_stream(spark, source, f"{root}/tables", f"{root}/checkpoint")
 
 
@@ -389,8 +390,8 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the landed requests as a stream with the stored model."""
     storage.ensure_utc(spark)
     model = selected_model(spark, data_dir)
-    root = storage.dataset_dir(spark, data_dir, "stream", "requests")
-    source = req_stream.read_request_stream(spark, data_dir, pattern="score_requests.parquet")
+    root = storage.growing_dir(spark, data_dir, "stream", "requests")
+    source = req_stream.read_request_stream(spark, f"{data_dir}/score_requests.parque[t]")
     out = req_stream.run_request_stream(spark, source, model, f"{root}/tables", f"{root}/checkpoint")
     return out.decisions.read().select(*scoring.REQUEST_DECISION_COLUMNS)
 

@@ -72,8 +72,11 @@ def _nearest(centres: list[list[float]], cols: Sequence[str]) -> Column:
 
 
 def _lloyd(points: DataFrame, centres: list[list[float]], cols: Sequence[str],
-           max_steps: int = 100) -> tuple[list[list[float]], float]:
-    """Lloyd steps until no point changes segment; returns centres and total cost."""
+           max_steps: int = 1000) -> tuple[list[list[float]], float]:
+    """Lloyd steps until the centres stay where they are; returns centres and total cost.
+
+    Raises an error if they have not settled after ``max_steps``.
+    """
     k = len(centres)
     for _ in range(max_steps):
         assigned = points.withColumn("__seg", _nearest(centres, cols))
@@ -81,9 +84,12 @@ def _lloyd(points: DataFrame, centres: list[list[float]], cols: Sequence[str],
         new = [list(centres[j]) for j in range(k)]
         for r in stats:
             new[r["__seg"]] = [r[c] for c in cols]
-        if new == centres:
-            break
+        moved = max(abs(a - b) for old, cen in zip(centres, new) for a, b in zip(old, cen))
         centres = new
+        if moved <= 1e-9:
+            break
+    else:
+        raise RuntimeError(f"customer segments have not settled after {max_steps} steps")
     cost_expr = F.least(*[sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(cols, cen))
                           for cen in centres]) if k > 1 else F.lit(0.0)
     cost = points.agg(F.sum(cost_expr)).first()[0]

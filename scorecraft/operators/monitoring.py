@@ -52,15 +52,15 @@ def fraud_rate_by_category(clean: DataFrame) -> DataFrame:
         F.when(known > 0, F.col("n_fraud") / known).alias("fraud_rate"), "fraud_amount")
 
 
-def approx_distinct_customers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact transactions and HyperLogLog++ distinct customers per (day, category).
+def approx_distinct_customers(clean: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """Exact transactions and sketched distinct customers per (day, category).
 
-    With ``rsd`` 0.01 a 5% error is five standard errors away; the sketch state per
-    group is a few kilobytes however many customers a group has.
+    Small groups are counted almost exactly; with 2**14 registers the standard error of
+    large ones is 0.8%. A group's sketch takes a few kilobytes however many customers it has.
     """
     return clean.groupBy(F.to_date(EVENT_TIME).alias("day"), "ProductCategory").agg(
         F.count(F.lit(1)).alias("n_transactions"),
-        F.approx_count_distinct(KEY, rsd).alias("n_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(KEY, log2_registers)).alias("n_customers"),
     )
 
 

@@ -129,7 +129,7 @@ def amount_density(df: DataFrame, column: str = "Amount", points: int = 200,
         F.broadcast(stats)).withColumn(
         "xk", F.col("lo") + F.col("k") * (F.col("hi") - F.col("lo")) / F.lit(float(points - 1)))
     h = F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
-    z = (F.col("xk") - F.col("x")) / h
+    z = F.try_divide(F.col("xk") - F.col("x"), h)
     kern = F.col("c") * F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
     sums = values.crossJoin(F.broadcast(grid)).groupBy("k").agg(F.sum(kern).alias("ksum"))
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
@@ -137,7 +137,7 @@ def amount_density(df: DataFrame, column: str = "Amount", points: int = 200,
     out = grid.join(sums, "k", "left")
     return out.select(
         "k", F.col("xk").alias("x"),
-        F.when(usable, w / h * F.coalesce("ksum", F.lit(0.0))).alias("density"))
+        F.when(usable, F.try_divide(w, h) * F.coalesce("ksum", F.lit(0.0))).alias("density"))
 
 
 def hourly_volume(df: DataFrame, text_col: str = EVENT_TIME) -> DataFrame:

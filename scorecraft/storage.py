@@ -7,10 +7,12 @@ checkpoint directory). Nothing is written to a machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
+#: Tables that stored results are computed from.
+INPUT_TABLES = ("payments", "accounts", "score_requests")
+
 
 def storage_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -23,22 +25,47 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def dataset_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """A folder for outputs derived from the tables in ``data_dir``.
+def _file_system(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
-    Keyed by the input folder and the library version, so stored models, labels and
-    stream checkpoints are only ever read back by the code that wrote them.
-    """
+
+def _tag(*parts: object) -> str:
+    return hashlib.sha1("\n".join(map(str, parts)).encode()).hexdigest()[:12]
+
+
+def input_files(spark: SparkSession, data_dir: str) -> list[str]:
+    """Path, size and modification time of every file of the scoring tables in ``data_dir``."""
+    found = []
+    for table in INPUT_TABLES:
+        fs, path = _file_system(spark, f"{data_dir}/{table}.parquet")
+        if fs.exists(path):
+            files = fs.listFiles(path, True)
+            while files.hasNext():
+                f = files.next()
+                found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return sorted(found)
+
+
+def growing_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A folder for outputs that are brought up to date as the tables in ``data_dir`` grow."""
     from scorecraft import __version__
 
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return "/".join([storage_root(spark), "scorecraft", __version__, tag, *parts])
+    fs, path = _file_system(spark, data_dir)
+    return "/".join([storage_root(spark), "scorecraft", __version__, _tag(fs.makeQualified(path)), *parts])
+
+
+def dataset_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A folder for outputs computed from the tables in ``data_dir`` as they are now.
+
+    Keyed by the input files and the library version: once a table changes, labels, models
+    and decisions computed from it are no longer found and are computed again.
+    """
+    return growing_dir(spark, data_dir, _tag(*input_files(spark, data_dir)), *parts)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _file_system(spark, path)
     return fs.exists(jpath)
 
 

@@ -7,26 +7,25 @@ from scorecraft.operators import customer as cust
 from tests.helpers import by_key, clean_log, ts
 
 RFM_ROWS = [
-    ("C1", "2023-01-01 10:00:00", 100.0),
-    ("C1", "2023-01-03 10:00:00", 50.0),
-    ("C2", "2023-01-02 10:00:00", 200.0),
-    ("C2", "2023-01-05 10:00:00", 150.0),
-    ("C2", "2023-01-07 10:00:00", 300.0),
+    ("ada", "2024-12-30 23:15:00", 1_250.0),
+    ("ben", "2024-12-28 06:40:00", 700.0),
+    ("ada", "2024-12-12 09:05:00", 3_000.0),
+    ("ada", "2024-12-30 23:15:00", 50.0),
+    ("ben", "2024-11-30 18:20:00", 450.0),
 ]
 
 
 def test_rfm_floors_elapsed_days(spark):
     log = clean_log(spark, RFM_ROWS)
-    out = by_key(cust.customer_rfm(log, snapshot=ts("2023-01-10 00:00:00")).collect())
-    assert len(out) == 2
-    assert (out["C1"].Recency, out["C1"].Frequency, out["C1"].Monetary) == (6, 2, 150.0)
-    assert (out["C2"].Recency, out["C2"].Frequency, out["C2"].Monetary) == (2, 3, 650.0)
+    out = by_key(cust.customer_rfm(log, snapshot=ts("2025-01-02 06:00:00")).collect())
+    # 2 days 6:45 h after the last event, and 4 days 23:20 h
+    assert {c: (r.Recency, r.Frequency, r.Monetary) for c, r in out.items()} == {"ada": (2, 3, 4_300.0), "ben": (4, 2, 1_150.0)}
 
 
 def test_rfm_calendar_recency(spark):
     log = clean_log(spark, RFM_ROWS)
-    out = by_key(cust.customer_rfm(log, snapshot=ts("2023-01-10 00:00:00"), calendar=True).collect())
-    assert out["C1"].Recency == 7 and out["C2"].Recency == 3
+    out = by_key(cust.customer_rfm(log, snapshot=ts("2025-01-02 06:00:00"), calendar=True).collect())
+    assert out["ada"].Recency == 3 and out["ben"].Recency == 5
 
 
 def test_recency_after_snapshot_is_negative(spark):
@@ -38,8 +37,8 @@ def test_recency_after_snapshot_is_negative(spark):
 def test_default_snapshot_is_latest_event(spark):
     log = clean_log(spark, RFM_ROWS)
     out = by_key(cust.customer_rfm(log).collect())
-    assert out["C2"].Recency == 0
-    assert out["C1"].Recency == 4
+    assert out["ada"].Recency == 0
+    assert out["ben"].Recency == 2
 
 
 def test_monetary_ignores_non_positive(spark):
@@ -50,26 +49,23 @@ def test_monetary_ignores_non_positive(spark):
 
 def test_behaviour_matches_hand_computed(spark):
     rows = [
-        ("C1", 100.0, 100.0, "Electronics", "Web", "2023-01-01 08:00:00"),
-        ("C1", 200.0, 200.0, "Clothing", "App", "2023-01-02 14:00:00"),
-        ("C2", 50.0, 50.0, "Electronics", "App", "2023-01-01 10:00:00"),
-        ("C2", 150.0, 150.0, "Books", "Web", "2023-01-03 16:00:00"),
-        ("C2", 300.0, 300.0, "Electronics", "App", "2023-01-04 20:00:00"),
+        ("ada", 400.0, 410.0, "tv", "ussd", "2024-12-31 07:30:00"),
+        ("ada", -100.0, 100.0, "airtime", "ussd", "2025-01-02 21:00:00"),
+        ("ada", 900.0, 900.0, "airtime", "card", "2025-01-06 11:10:00"),
+        ("ben", 60.0, 60.0, "ticket", "web", "2025-02-03 05:00:00"),
     ]
     log = clean_log(spark, rows, "CustomerId string, Amount double, Value double, "
                     "ProductCategory string, ChannelId string, TransactionStartTime string")
     out = cust.behaviour_features(log)
     assert len(out.columns) == 17
-    got = by_key(out.collect())
-    c1, c2 = got["C1"], got["C2"]
-    assert c1.Amount_sum == 300 and c2.Value_sum == 500
-    assert c1.ProductCategory_mode == "Clothing" and c1.ChannelId_mode == "App"
-    assert c2.ProductCategory_mode == "Electronics" and c2.ChannelId_mode == "App"
-    assert c1.TransactionHour_mean == 11.0
-    assert math.isclose(c1.Amount_std, 70.71067811865476)
-    assert math.isclose(c2.TransactionHour_std, 5.033222956847166)
-    assert c1.ProductCategory_nunique == 2 and c1.TransactionMonth_nunique == 1
-    assert c1.TransactionYear_max == 2023 and math.isclose(c2.TransactionDay_mean, 8 / 3)
+    ada = by_key(out.collect())["ada"]
+    assert (ada.Amount_sum, ada.Value_sum) == (1_200.0, 1_410.0)
+    assert (ada.ProductCategory_mode, ada.ChannelId_mode) == ("airtime", "ussd")
+    assert (ada.ProductCategory_nunique, ada.TransactionMonth_nunique, ada.TransactionYear_max) == (2, 2, 2025)
+    assert ada.TransactionHour_mean == 13.0 and ada.TransactionDay_mean == 13.0
+    # hours 7, 21, 11 lie -6, 8, -2 from their mean; amounts 0, -500, 500 from theirs
+    assert math.isclose(ada.TransactionHour_std, math.sqrt(104 / 2))
+    assert math.isclose(ada.Amount_std, 500.0)
 
 
 def test_single_row_std_is_null(spark):
@@ -96,11 +92,10 @@ def test_event_time_rule(spark, text, expected):
 
 def test_point_in_time_uses_only_earlier_events(spark):
     log = clean_log(spark, RFM_ROWS)
-    out = cust.point_in_time_rfm(log, [ts("2023-01-03 10:00:00"), ts("2023-01-06 00:00:00")]).collect()
+    out = cust.point_in_time_rfm(log, [ts("2024-12-12 09:05:00"), ts("2024-12-29 00:00:00")]).collect()
     got = {(r.snapshot, r.CustomerId): (r.Recency, r.Frequency, r.Monetary) for r in out}
     assert got == {
-        (ts("2023-01-03 10:00:00"), "C1"): (2, 1, 100.0),
-        (ts("2023-01-03 10:00:00"), "C2"): (1, 1, 200.0),
-        (ts("2023-01-06 00:00:00"), "C1"): (2, 2, 150.0),
-        (ts("2023-01-06 00:00:00"), "C2"): (0, 2, 350.0),
+        (ts("2024-12-12 09:05:00"), "ben"): (11, 1, 450.0),
+        (ts("2024-12-29 00:00:00"), "ada"): (16, 1, 3_000.0),
+        (ts("2024-12-29 00:00:00"), "ben"): (0, 2, 1_150.0),
     }
