@@ -11,7 +11,6 @@ from scorecraft.llm.archives import read_archives, write_archives
 from scorecraft.llm.exact_search import exact_top_k
 from scorecraft.llm.fingerprints import compare_versions
 from scorecraft.llm.mixing import mix_sources
-from scorecraft.llm.quotations import link_quotations
 from scorecraft.llm.repeated_passages import cut_repeated_passages
 from scorecraft.llm.sharding import sharded
 from scorecraft.llm.similarity_join import ngram_jaccard_join
@@ -86,8 +85,3 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "archives")
     manifest = write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
     return read_archives(manifest, path).drop("url", "html")
-
-
-def linked_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages in reply order, linked to what they quote, without the quotations."""
-    return link_quotations(spark.read.parquet(f"{data_dir}/conversations.parquet"))

@@ -2,8 +2,8 @@
 
 A line that starts with one or more ``>`` is a quotation; their number is its level. Quoted
 lines are normalised and hashed, and lead to the message that wrote them first. That
-message is the one replied to. Messages connected by replies form a conversation, in which
-every reply stands after its original, without the quotations.
+message is the one replied to. Threads that quote each other become one conversation, in
+which every reply stands after its original, without the quotations.
 """
 
 from __future__ import annotations
@@ -15,35 +15,64 @@ from scorecraft.llm.components import connected_components
 from scorecraft.llm.staging import staged
 
 QUOTE = r"^[ \t]*(?:>[ \t]*)+"
+#: Turns of a thread that are put in order together, so that a very long thread has many such blocks.
+BLOCK_TURNS = 1000
+
+
+def _lines(text):
+    """Every line of a text with its quote level and its normalised words."""
+    level = lambda line: F.length(F.regexp_replace(F.regexp_extract(line, QUOTE, 0), "[^>]", ""))
+    plain = lambda line: F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, QUOTE, "")), r"\s+", " "))
+    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"),
+                       lambda line: F.struct(level(line).alias("level"), line.alias("line"), plain(line).alias("plain")))
+
+
+def _originals(messages: DataFrame) -> DataFrame:
+    """conv_id, turn and the original (conv_id, turn) of every message with a quotation that leads somewhere."""
+    passages = messages.select("conv_id", "turn", F.inline("lines")).where("plain <> ''").select(
+        "conv_id", "turn", "level", F.sha2("plain", 256).alias("digest"))
+    written = passages.where("level = 0").groupBy("digest", "conv_id").agg(F.min("turn").alias("first"))
+    elsewhere = written.groupBy("digest").agg(F.count("*").alias("threads"), F.min(F.struct("conv_id", F.col("first").alias("turn"))).alias("sole")) \
+        .where("threads = 1").drop("threads")
+    quoted = passages.where("level = 1").select("conv_id", "turn", "digest").distinct()
+    own = F.when(F.col("first") < F.col("turn"), F.struct("conv_id", F.col("first").alias("turn")))
+    other = F.when(F.col("sole.conv_id") < F.col("conv_id"), F.col("sole"))
+    return quoted.join(written, ["digest", "conv_id"], "left").join(elsewhere, "digest", "left") \
+        .withColumn("original", F.coalesce(own, other)).where("original is not null") \
+        .groupBy("conv_id", "turn").agg(F.max("original").alias("original"))
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
-    """One row per message: conversation, place, conv_id, turn, role, text, reply_to, levels.
+    """One row per message: conversation, place, conv_id, turn, role, text, reply_to, quoted, levels.
 
-    ``messages`` has conv_id, turn, role and text. ``text`` comes back without quotations,
-    ``levels`` is the deepest level quoted, and ``reply_to`` (conv_id and turn) the latest
-    earlier message that first wrote a line quoted at level 1, or else the turn before in
-    the same conv_id. ``place`` counts from 1 within a conversation.
+    ``messages`` has conv_id (the thread, a whole number), turn, role and text. ``reply_to``
+    (conv_id and turn) is the latest message that first wrote a line quoted at level 1: an
+    earlier one of the same thread, or else one of a thread with a smaller conv_id, if no
+    other thread has that line. Without such a message it is the turn before in the thread,
+    and ``quoted`` is false. ``text`` comes back without quotations; ``levels`` is the
+    deepest level quoted. ``conversation`` is the smallest conv_id of the threads that quote
+    each other, and ``place`` counts its messages from 1.
 
-    Null texts are empty; empty lines are never matched. Rows without conv_id or turn are
-    left out, and of rows that share both the one with the smallest text stays. Other
-    columns are ignored.
+    Null texts are empty; empty lines are never matched. A null turn comes before all
+    others, as turn -1. Rows without conv_id are left out, and of rows that share conv_id
+    and turn the one with the greatest text stays. Other columns are ignored.
     """
-    lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    depth = lambda line: F.length(F.regexp_replace(F.regexp_extract(line, QUOTE, 0), "[^>]", ""))
-    plain = lambda line: F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, QUOTE, "")), r"\s+", " "))
-    parsed = staged(messages.where("conv_id is not null and turn is not null").groupBy("conv_id", "turn").agg(
-        F.min(F.struct("text", "role")).alias("m")).select("conv_id", "turn", "m.role", "m.text").select(
-        F.struct("conv_id", "turn").alias("id"), "role", F.transform(lines, lambda x: F.struct(depth(x).alias("level"), x.alias("line"), plain(x).alias("plain"))).alias("lines")), "messages")
-    passages = parsed.select("id", F.inline("lines")).where("plain <> ''").select("id", "level", F.sha2("plain", 256).alias("digest"))
-    written = passages.where("level = 0").groupBy("digest").agg(F.min("id").alias("original"))
-    quoted = passages.where("level = 1").join(written, "digest").where("original < id").groupBy("id").agg(F.max("original").alias("original"))
-    before = F.lag("id").over(Window.partitionBy("id.conv_id").orderBy("id.turn"))
-    linked = staged(parsed.withColumn("before", before).join(quoted, "id", "left").select(
-        "id", "role", F.coalesce("original", "before").alias("reply_to"), F.array_max("lines.level").alias("levels"),
-        F.array_join(F.filter("lines", lambda x: x["level"] == 0)["line"], "\n").alias("text")), "replies")
-    key = lambda c: F.xxhash64(f"{c}.conv_id", f"{c}.turn")
-    groups = connected_components(linked.where("reply_to is not null").select(key("id").alias("a"), key("reply_to").alias("b")))
-    named = linked.withColumn("node", key("id")).join(groups, "node", "left").withColumn("conversation", F.coalesce("component", "node"))
-    return named.select("conversation", F.row_number().over(Window.partitionBy("conversation").orderBy("id")).alias("place"),
-                        "id.conv_id", "id.turn", "role", "text", "reply_to", "levels")
+    single = messages.where("conv_id is not null").groupBy(F.col("conv_id").cast("long"), F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn")) \
+        .agg(F.max(F.struct("text", "role")).alias("m"))
+    parsed = staged(single.select("conv_id", "turn", F.floor(F.col("turn") / BLOCK_TURNS).alias("block"), "m.role", _lines(F.col("m.text")).alias("lines")), "messages")
+    originals = staged(_originals(parsed), "originals")
+
+    threads = connected_components(originals.where("original.conv_id <> conv_id").select(F.col("conv_id").alias("a"), F.col("original.conv_id").alias("b")))
+    blocks = parsed.groupBy("conv_id", "block").agg(F.count("*").alias("n"), F.max("turn").alias("last")) \
+        .join(threads.withColumnRenamed("node", "conv_id"), "conv_id", "left").withColumn("conversation", F.coalesce("component", "conv_id"))
+    earlier = Window.partitionBy("conversation").orderBy("conv_id", "block")
+    blocks = blocks.select("conv_id", "block", "conversation", (F.sum("n").over(earlier) - F.col("n")).alias("placed"),
+                           F.when(F.lag("conv_id").over(earlier) == F.col("conv_id"), F.lag("last").over(earlier)).alias("last"))
+
+    within = Window.partitionBy("conv_id", "block").orderBy("turn")
+    before = F.coalesce(F.lag("turn").over(within), "last")
+    said = F.array_join(F.filter("lines", lambda x: x["level"] == 0)["line"], "\n")
+    return parsed.join(originals, ["conv_id", "turn"], "left").join(blocks, ["conv_id", "block"]).select(
+        "conversation", (F.col("placed") + F.row_number().over(within)).alias("place"), "conv_id", "turn", "role", said.alias("text"),
+        F.coalesce("original", F.when(before.isNotNull(), F.struct("conv_id", before.alias("turn")))).alias("reply_to"),
+        F.col("original").isNotNull().alias("quoted"), F.array_max("lines.level").alias("levels"))

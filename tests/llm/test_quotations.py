@@ -2,16 +2,42 @@
 
 from pyspark.sql import functions as F
 
+from scorecraft.llm import quotations
 from scorecraft.llm.quotations import link_quotations
 
+SCHEMA = "conv_id long, turn long, role string, text string"
+
+
+def by_id(messages):
+    return {(r.conv_id, r.turn): r for r in link_quotations(messages).collect()}
+
 
 def test_replies_and_order(spark):
     rows = [(1, 0, "user", "Where is the key?\nI looked."), (2, 0, "user", "> where is  the KEY?\nUnder the mat."),
             (3, 0, "user", ">> Where is the key?\n> Under the mat.\nThanks"), (4, 0, "user", None), (4, 1, "assistant", "> never said\nHm"), (5, 0, "user", "")]
-    messages = spark.createDataFrame(rows + rows[:1], "conv_id long, turn long, role string, text string")
-    found = {(r.conv_id, r.turn): r for r in link_quotations(messages).collect()}
+    messages = spark.createDataFrame(rows + rows[:1], SCHEMA)
+    found = by_id(messages)
     assert {k: r.reply_to and tuple(r.reply_to) for k, r in found.items()} == {(1, 0): None, (2, 0): (1, 0), (3, 0): (2, 0), (4, 0): None, (4, 1): (4, 0), (5, 0): None}
     assert [found[k].place for k in ((1, 0), (2, 0), (3, 0), (4, 0), (4, 1), (5, 0))] == [1, 2, 3, 1, 2, 1]
     assert (found[3, 0].text, found[3, 0].levels) == ("Thanks", 2)
-    assert len({r.conversation for r in found.values()}) == 3
+    assert [found[k].conversation for k in ((1, 0), (2, 0), (3, 0), (4, 1), (5, 0))] == [1, 1, 1, 4, 5]
+    assert [k for k, r in found.items() if r.quoted] and not found[4, 1].quoted
     assert link_quotations(messages.where(F.lit(False))).collect() == []
+
+
+def test_common_lines_join_no_threads_and_odd_rows_have_a_place(spark):
+    rows = [(1, 0, "user", "Hello"), (2, 0, "user", "Hello"), (3, 0, "user", "> Hello\nHi"), (3, None, "user", "first"),
+            (4, 0, "user", "yes"), (4, 1, "user", "yes"), (4, 2, "user", "> yes\nno"), (4, 2, "user", None), (None, 1, "user", "lost")]
+    found = by_id(spark.createDataFrame(rows, SCHEMA).withColumn("place", F.lit("another column")))
+    assert {r.conversation for r in found.values()} == {1, 2, 3, 4} and len(found) == 7
+    assert (found[3, -1].place, found[3, 0].place, tuple(found[3, 0].reply_to), found[3, 0].quoted) == (1, 2, (3, -1), False)
+    assert (tuple(found[4, 2].reply_to), found[4, 2].text) == ((4, 0), "no")
+
+
+def test_long_threads_are_ordered_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(quotations, "BLOCK_TURNS", 7)
+    rows = [(c, 3 * t, "user", f"line {c} {t}" + ("\n> line 1 5" if (c, t) == (2, 0) else "")) for c in (1, 2, 3) for t in range(40)]
+    found = by_id(spark.createDataFrame(rows, SCHEMA).repartition(5))
+    assert [found[r[:2]].place for r in rows] == [*range(1, 81), *range(1, 41)]
+    assert tuple(found[2, 0].reply_to) == (1, 15)
+    assert all(tuple(found[c, 3 * t].reply_to) == (c, 3 * t - 3) for c in (1, 2, 3) for t in range(1, 40))
