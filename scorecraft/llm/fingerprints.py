@@ -110,17 +110,21 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     fingerprint, edited_fingerprint, near_edited and near_next. Likeness is twice the
     number of shared paragraphs over the number in both texts; it is 1 for two empty texts.
 
-    Null texts count as empty. Rows without a doc_id are left out. Rows that share a doc_id
-    must be equal and give one result. Other columns are ignored. A single document is
-    its own next one.
+    Null texts count as empty. Rows without a doc_id are left out, and of rows that share
+    one the greatest text stays. Other columns are ignored. A single document is its own
+    next one.
     """
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    order = _next_ids(texts.select("doc_id", F.char_length("text").cast("long").alias("n_chars")).dropDuplicates(["doc_id"]))
-    third = F.floor(F.col("n_chars") / 3).cast("int")
-    following = order.join(texts.withColumnRenamed("doc_id", "next_id"), "next_id").select(
-        "doc_id", "n_chars", F.substr("text", F.lit(1), third).alias("start"), paragraph_digests(F.col("text")).alias("next_digests"))
-    edited = F.concat(F.substr("text", F.lit(1), (F.col("n_chars") - third).cast("int")), "start")
-    versions = staged(texts.join(following, "doc_id").select("doc_id", "n_chars", "text", edited.alias("edited"), "next_digests").select(
+    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    order = _next_ids(rows.groupBy("doc_id").agg(F.max(F.char_length("text").cast("long")).alias("n_chars")))
+    # Both joins take the texts by doc_id, so that one shuffle of them serves both.
+    texts = rows.groupBy("doc_id").agg(F.max("text").alias("text"))
+    following = order.select(F.col("doc_id").alias("before"), "n_chars", F.col("next_id").alias("doc_id")).join(texts, "doc_id").select(
+        F.col("before").alias("doc_id"), F.substr("text", F.lit(1), F.floor(F.col("n_chars") / 3).cast("int")).alias("start"),
+        paragraph_digests(F.col("text")).alias("next_digests"))
+    n_chars = F.char_length("text")
+    third = F.floor(n_chars / 3).cast("int")
+    edited = F.concat(F.substr("text", F.lit(1), n_chars - third), F.substr("start", F.lit(1), third))
+    versions = staged(texts.join(following, "doc_id").select("doc_id", n_chars.cast("long").alias("n_chars"), "text", edited.alias("edited"), "next_digests").select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), paragraph_digests(F.col("text")).alias("digests"),
         paragraph_digests(F.col("edited")).alias("edited_digests"), "next_digests"), "versions")
 
