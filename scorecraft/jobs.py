@@ -14,7 +14,7 @@ from scorecraft import storage
 from scorecraft.columns import KEY, LABEL
 from scorecraft.operators import customer as cust
 from scorecraft.operators import labels as lab
-from scorecraft.operators import explain, models, monitoring, profiling, scorecard, selection
+from scorecraft.operators import explain, loans, metrics, models, monitoring, profiling, scorecard, selection
 from scorecraft.operators.split import stratified_folds
 from scorecraft.operators.preprocess import CustomerEncoder, CustomerEncoderModel, conform_features
 from scorecraft.plans import scoring, training
@@ -319,6 +319,41 @@ def fit_deep_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_one(spark, data_dir, "boosted_trees_deep")
 
 
+def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted probabilities of the test customers against their labels, by decile."""
+    model = selected_model(spark, data_dir)
+    split = training.split_customers(prepared_customers(spark, data_dir))
+    return metrics.calibration_table(models.predict(model, split.where("is_test")))
+
+
+# ---------------------------------------------------------------- observed loans
+
+def loan_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    storage.ensure_utc(spark)
+    return loans.loan_outcomes(readers.read_loans(spark, _table(data_dir, "loans")), readers.read_repayments(spark, _table(data_dir, "repayments")))
+
+
+def loan_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loans.loan_training_set(clean(spark, data_dir), loan_outcomes(spark, data_dir))
+
+
+def weight_of_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loans.weight_of_evidence(loan_training_set(spark, data_dir))
+
+
+def proxy_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loans.proxy_label_check(proxy_risk_labels(spark, data_dir), loan_outcomes(spark, data_dir))
+
+
+def decision_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay and store the decision on every past loan; sum up what each risk band repaid."""
+    model, out = selected_model(spark, data_dir), storage.dataset_dir(spark, data_dir, "decisions", "loans")
+    outcomes = loan_outcomes(spark, data_dir)
+    decided = loans.replayed_decisions(model, loans.loan_training_set(clean(spark, data_dir), outcomes), outcomes)
+    decided.write.mode("overwrite").parquet(out)
+    return loans.decision_backtest(spark.read.parquet(out))
+
+
 # ---------------------------------------------------------------- scoring
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,6 +398,11 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/decisions")
 
 
+def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the credit scores of the stored requests have moved from those of the training customers."""
+    return monitoring.score_stability(score_customers(spark, data_dir), score_requests_batch(spark, data_dir))
+
+
 # ---------------------------------------------------------------- streams
 
 def payment_stream_state(spark: SparkSession, data_dir: str) -> pay_stream.PaymentState:

@@ -6,7 +6,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorecraft.columns import LABEL
+from scorecraft.columns import KEY, LABEL
+from scorecraft.operators.ranks import with_total_before
 
 
 def _ratio(num, den):
@@ -52,3 +53,16 @@ def roc_auc(scored: DataFrame, label: str = LABEL, prob: str = "probability") ->
                         F.count_if(F.col(label) == 0).alias("n_neg"))
     auc = roc_auc_value(scored, label, prob)
     return counts.select("n_pos", "n_neg", F.lit(auc).cast("double").alias("roc_auc"))
+
+
+def calibration_table(scored: DataFrame) -> DataFrame:
+    """Ten groups of customers by rising ``probability``: its range and mean, and the share labelled 1.
+
+    Ties in the probability are ordered by customer.
+    """
+    n = scored.count()
+    ranked = with_total_before(scored.select(F.lit(0).alias("all"), KEY, "probability", LABEL, F.lit(1).alias("one")), "all", ["probability", KEY], "one")
+    decile = (F.floor(F.col("before") * 10 / n) + 1).cast("int")
+    return ranked.groupBy(decile.alias("decile")).agg(
+        F.count("*").alias("n_customers"), F.min("probability").alias("min_probability"), F.max("probability").alias("max_probability"),
+        F.avg("probability").alias("mean_probability"), F.avg(LABEL).alias("observed_rate"))

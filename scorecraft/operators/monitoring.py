@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorecraft.columns import EVENT_TIME, KEY
@@ -91,3 +91,21 @@ def daily_customer_spend(payments: DataFrame, late_days: int = 15) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0.0)).alias("debit_total"),
         F.coalesce(F.sum(F.when(amount < 0, -amount)), F.lit(0.0)).alias("credit_total"))
+
+
+def score_stability(training: DataFrame, later: DataFrame) -> DataFrame:
+    """Population stability index of ``credit_score`` between two scoring runs, over ten equal bins.
+
+    Half a score is added to every bin, so that empty bins stay finite.
+    """
+    def counted(scores: DataFrame, name: str) -> DataFrame:
+        place = F.least(F.floor((F.col("credit_score") - 300) / 55) + 1, F.lit(10)).cast("int")
+        return scores.groupBy(place.alias("bin")).agg(F.count("*").alias(name))
+
+    bins = training.sparkSession.range(1, 11).select(F.col("id").cast("int").alias("bin"), (300 + 55 * (F.col("id") - 1)).cast("int").alias("score_from"))
+    table = bins.join(counted(training, "n_training"), "bin", "left").join(counted(later, "n_later"), "bin", "left").fillna(0)
+    every = Window.partitionBy(F.lit(0))
+    share = lambda n: (F.col(n) + 0.5) / (F.sum(n).over(every) + 5)
+    table = table.withColumn("share_training", share("n_training")).withColumn("share_later", share("n_later"))
+    part = (F.col("share_later") - F.col("share_training")) * F.ln(F.col("share_later") / F.col("share_training"))
+    return table.withColumn("psi_part", part).withColumn("psi", F.sum("psi_part").over(every))

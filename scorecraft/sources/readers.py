@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorecraft.sources.schemas import (
     ACCOUNTS_SCHEMA,
+    LOANS_SCHEMA,
     PAYMENTS_SCHEMA,
+    REPAYMENTS_SCHEMA,
     SCORE_REQUESTS_SCHEMA,
 )
 
@@ -30,3 +32,11 @@ def read_accounts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 
 def read_score_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCORE_REQUESTS_SCHEMA).parquet(path)
+
+
+def read_loans(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(LOANS_SCHEMA).parquet(path)
+
+
+def read_repayments(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(REPAYMENTS_SCHEMA).parquet(path)

@@ -41,6 +41,22 @@ SCORE_REQUESTS_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+LOANS_SCHEMA = T.StructType([
+    T.StructField("LoanId", T.StringType()),
+    T.StructField("CustomerId", T.StringType()),
+    T.StructField("issued_at", T.TimestampNTZType()),
+    T.StructField("due_at", T.TimestampNTZType()),
+    T.StructField("principal", T.LongType()),
+    T.StructField("amount_due", T.LongType()),
+])
+
+REPAYMENTS_SCHEMA = T.StructType([
+    T.StructField("RepaymentId", T.StringType()),
+    T.StructField("LoanId", T.StringType()),
+    T.StructField("paid_at", T.TimestampNTZType()),
+    T.StructField("amount", T.LongType()),
+])
+
 # A request body as parsed: every leaf is text so that quoted numbers and junk can be
 # told apart afterwards; a malformed body lands in _corrupt_record.
 REQUEST_BODY_SCHEMA = T.StructType([

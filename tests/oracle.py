@@ -5,7 +5,7 @@ import os
 
 import duckdb
 
-TABLES = ["payments", "accounts", "score_requests"]
+TABLES = ["payments", "accounts", "score_requests", "loans", "repayments"]
 
 
 def duckdb_rows(data_dir, sql):
