@@ -57,16 +57,19 @@ REPAYMENTS_SCHEMA = T.StructType([
     T.StructField("amount", T.LongType()),
 ])
 
-# A request body as parsed: every leaf is text so that quoted numbers and junk can be
-# told apart afterwards; a malformed body lands in _corrupt_record.
+# A request body as parsed; a malformed body lands in _corrupt_record.
 REQUEST_BODY_SCHEMA = T.StructType([
-    T.StructField("transactions", T.ArrayType(T.StructType([
-        T.StructField(name, T.StringType())
-        for name in [
-            "TransactionId", "AccountId", "CustomerId", "CurrencyCode", "CountryCode",
-            "ProviderId", "ProductId", "ProductCategory", "ChannelId", "Amount", "Value",
-            "TransactionStartTime", "PricingStrategy", "FraudResult",
-        ]
-    ]))),
+    T.StructField("transactions", T.ArrayType(T.StringType())),
     T.StructField("_corrupt_record", T.StringType()),
 ])
+
+# An element of its transactions: every leaf is text so that quoted numbers and junk can be
+# told apart afterwards.
+TRANSACTION_SCHEMA = T.StructType([
+    T.StructField(name, T.StringType())
+    for name in [
+        "TransactionId", "AccountId", "CustomerId", "CurrencyCode", "CountryCode",
+        "ProviderId", "ProductId", "ProductCategory", "ChannelId", "Amount", "Value",
+        "TransactionStartTime", "PricingStrategy", "FraudResult",
+    ]
+])
