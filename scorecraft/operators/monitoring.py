@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorecraft.columns import EVENT_TIME, KEY
@@ -77,15 +77,23 @@ def approx_amount_quantiles(clean: DataFrame, quantiles: Sequence[float] = DEFAU
         "ProductCategory", "q", "n", "amount")
 
 
-def daily_customer_spend(payments: DataFrame, late_days: int = 15) -> DataFrame:
+#: Daily spend ignores versions that arrive more than so many days after their event.
+LATE_DAYS = 15
+
+
+def arrived_in_time() -> Column:
+    """Whether a raw version counts for daily spend. Without both times it does."""
+    late = F.col("loaded_at") > parse_event_time(EVENT_TIME) + F.expr(f"INTERVAL {LATE_DAYS} DAYS")
+    return ~F.coalesce(late, F.lit(False))
+
+
+def daily_customer_spend(payments: DataFrame) -> DataFrame:
     """Batch form of the daily spend table: debit and credit totals per (customer, day).
 
-    Versions loaded more than ``late_days`` after their event time are ignored; of the
-    rest, each transaction's latest-loaded version counts if it is valid.
+    Late versions are ignored; of the rest, each transaction's latest-loaded version
+    counts if it is valid.
     """
-    ts = parse_event_time(EVENT_TIME)
-    late = ts.isNotNull() & (F.col("loaded_at") > ts + F.expr(f"INTERVAL {late_days} DAYS"))
-    clean = ingest.clean_payments(payments.where(~late))
+    clean = ingest.clean_payments(payments.where(arrived_in_time()))
     amount = F.col("Amount")
     return clean.groupBy(KEY, F.to_date(EVENT_TIME).alias("day")).agg(
         F.count(F.lit(1)).alias("n"),

@@ -1,39 +1,38 @@
 """Streaming ingest of the payment log, with incremental customer features and daily spend.
 
-The log is read as a file stream (new Parquet files as they land, in arrival order) and
-every micro-batch is merged into keyed tables by ``foreachBatch``:
-
-- ``transactions`` (by TransactionId): the latest-loaded raw version of every
-  transaction, its row count and the last batch that changed it. The clean log and the
-  quarantine are views of it, validated exactly as the batch ingest validates.
-- ``customer_aggregates`` (by CustomerId): additive per-customer state (counts, sums,
-  sums of squares, value counts, extremes). A batch adds the versions it brought and
-  subtracts the versions they replaced, so its cost follows the batch, not the history
-  of the customers it touches (the heavy customer included); see ``customer_state``.
-- ``spend_versions`` / ``daily_spend``: versions that arrived within 15 days of their
-  event time, and per (customer, day) debit and credit totals. Versions of days older
-  than the 15-day horizon are dropped from the state as their buckets are rewritten.
-
-A batch that is replayed after a failure finds its own batch id on the rows it already
-merged and does not count them again; progress is kept in the stream checkpoint.
+The log is read as a file stream (new Parquet files as they land, in arrival order).
+Every micro-batch appends to tables with one folder per batch, and readers put the batches
+together:
+
+- ``versions``: the latest version of each transaction in the batch and its row count. The
+  clean log and the quarantine are the latest versions over all batches, validated exactly
+  as the batch ingest validates.
+- ``customer_sums``, ``customer_values``: what the batch changed in each customer's
+  features; see ``customer_state``.
+- ``timely_versions``, ``daily_changes``: the same for daily spend, which ignores versions
+  that arrive more than 15 days after their event. A day is final 15 days after its end,
+  and versions of final days are not read again.
+
+What a batch writes depends only on the batch and on earlier ones. A batch that runs again
+after a stop, wherever it stopped, replaces what it had written and counts nothing twice.
+No batch rewrites what others wrote. To find the versions that it replaces, a batch scans
+the stored ones for its own transaction ids.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecraft.columns import EVENT_TIME, FEATURE_COLUMNS, KEY
 from scorecraft.functions import elapsed_days, parse_event_time
 from scorecraft.operators import customer as cust
+from scorecraft.operators.monitoring import LATE_DAYS, arrived_in_time
 from scorecraft.sources import ingest
+from scorecraft.sources.batches import BatchTable
 from scorecraft.sources.schemas import PAYMENTS_SCHEMA
-from scorecraft.sources.tables import KeyedTable
 from scorecraft.streaming import customer_state as cstate
 
-RAW_COLUMNS = [f.name for f in PAYMENTS_SCHEMA.fields]
-LATE_LIMIT_DAYS = 15
-
 
 def read_payment_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                         files_per_batch: int | None = None) -> DataFrame:
@@ -43,187 +42,89 @@ def read_payment_stream(spark: SparkSession, folder: str, pattern: str = "*.parq
     return reader.parquet(folder)
 
 
-def _latest_first() -> Window:
-    """Versions of a transaction, latest first, in the batch ingest's version order."""
-    return Window.partitionBy("TransactionId").orderBy(
-        *[F.col(c).desc_nulls_last() for c in ingest.VERSION_ORDER])
-
+def _version() -> Column:
+    """A row as one value. The greatest is the version that the batch ingest keeps."""
+    return F.struct(*ingest.VERSION_ORDER)
 
-def _pick_latest(df: DataFrame, sums: dict) -> DataFrame:
-    """Keep each transaction's latest version; ``sums`` maps output column -> Column over all versions."""
-    order = _latest_first()
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = df.withColumn("__rn", F.row_number().over(order))
-    for name, agg in sums.items():
-        ranked = ranked.withColumn(name, agg.over(whole))
-    return ranked.where(F.col("__rn") == 1).drop("__rn")
 
+def latest(rows: DataFrame) -> DataFrame:
+    """The latest version of every transaction, and how many rows it had in all."""
+    return rows.groupBy("TransactionId").agg(F.max(_version()).alias("version"), F.sum("n_rows").alias("n_rows")).select(
+        "TransactionId", "version.*", "n_rows")
 
-def batch_versions(batch: DataFrame, batch_id: int) -> DataFrame:
-    """Latest version per TransactionId within a batch, with its row count."""
-    picked = _pick_latest(batch.select(*RAW_COLUMNS), {"n_rows": F.count(F.lit(1))})
-    return picked.withColumn("last_batch", F.lit(batch_id).cast("long"))
 
+def checked_from_versions(versions: DataFrame) -> DataFrame:
+    """Validate stored raw versions exactly as the batch ingest does."""
+    return versions.withColumn("reasons", ingest.rejection_reasons()).withColumn("raw_time", F.col(EVENT_TIME)) \
+        .withColumn(EVENT_TIME, parse_event_time(EVENT_TIME))
 
-def merge_versions(batch_id: int):
-    """Merge of transaction versions: newest wins, row counts add up, replays are skipped."""
-    def merge(existing: DataFrame | None, changes: DataFrame) -> DataFrame:
-        if existing is None:
-            return changes
-        done = existing.where(F.col("last_batch") >= batch_id).select("TransactionId")
-        fresh = changes.join(done, "TransactionId", "left_anti")
-        both = existing.unionByName(fresh)
-        picked = _pick_latest(both.withColumnRenamed("n_rows", "__n").withColumnRenamed("last_batch", "__b"),
-                              {"n_rows": F.sum("__n"), "last_batch": F.max("__b")})
-        return picked.drop("__n", "__b").select(*existing.columns)
-    return merge
 
+def signed_changes(stored: DataFrame, batch_id: int) -> DataFrame:
+    """Clean rows that a batch brought (sign 1) or replaced (sign -1).
 
-def checked_from_versions(versions: DataFrame) -> DataFrame:
-    """Validate stored raw versions exactly as the batch ingest does."""
-    return versions.withColumn("reasons", ingest.rejection_reasons()).select(
-        *[parse_event_time(EVENT_TIME).alias(EVENT_TIME) if c == EVENT_TIME else F.col(c)
-          for c in RAW_COLUMNS],
-        F.col(EVENT_TIME).alias("raw_time"), "n_rows", "reasons")
+    A transaction that was sent again without a change gives no row.
+    """
+    new = stored.where(F.col("batch") == batch_id)
+    old = stored.where(F.col("batch") < batch_id).join(new.select("TransactionId"), "TransactionId", "left_semi")
+    both = old.unionByName(new).groupBy("TransactionId").agg(
+        F.max(F.when(F.col("batch") < batch_id, _version())).alias("before"), F.max(_version()).alias("after"))
+    content = lambda version: F.col(version).dropFields("loaded_at")
+    signed = F.array(*[F.struct(F.lit(sign).alias("sign"), F.col(version).alias("version")) for sign, version in ((-1, "before"), (1, "after"))])
+    rows = both.where(~content("before").eqNullSafe(content("after"))).select("TransactionId", F.inline(signed))
+    return checked_from_versions(rows.where("version is not null").select("TransactionId", "sign", "version.*")).where(F.size("reasons") == 0)
 
 
 class PaymentState:
-    """The keyed tables one payment stream maintains under ``root``."""
+    """The tables that one payment stream appends to under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
-        self.spark = spark
-        self.transactions = KeyedTable(spark, f"{root}/transactions", ["TransactionId"], buckets=buckets)
-        self.customers = KeyedTable(spark, f"{root}/customer_aggregates", [KEY], buckets=buckets)
-        self.spend_versions = KeyedTable(spark, f"{root}/spend_versions", ["TransactionId"], buckets=buckets)
-        self.daily = KeyedTable(spark, f"{root}/daily_spend", [KEY, "day"], buckets=buckets)
+    def __init__(self, spark: SparkSession, root: str):
+        self.versions, self.customer_sums, self.customer_values, self.timely_versions, self.daily_changes = (
+            BatchTable(spark, f"{root}/{name}")
+            for name in ("versions", "customer_sums", "customer_values", "timely_versions", "daily_changes"))
 
-    # -- views -------------------------------------------------------------------------
     def clean(self) -> DataFrame:
-        return ingest.clean_from_checked(checked_from_versions(self.transactions.read()))
+        return ingest.clean_from_checked(checked_from_versions(latest(self.versions.read())))
 
     def quarantine(self) -> DataFrame:
-        return ingest.quarantine_from_checked(checked_from_versions(self.transactions.read()))
+        return ingest.quarantine_from_checked(checked_from_versions(latest(self.versions.read())))
 
     def customer_features(self) -> DataFrame:
-        agg = cust.with_snapshot(cstate.features_from_state(self.customers.read()), None)
-        return agg.select(KEY, elapsed_days(F.col("snapshot"), F.col("last_event")).alias("Recency"),
-                          *FEATURE_COLUMNS[1:])
+        features = cstate.features_from_changes(self.customer_sums.read(), self.customer_values.read(), self.clean())
+        return cust.with_snapshot(features, None).select(
+            KEY, elapsed_days(F.col("snapshot"), F.col("last_event")).alias("Recency"), *FEATURE_COLUMNS[1:])
 
     def daily_spend(self) -> DataFrame:
-        return self.daily.read().select(KEY, "day", "n", "debit_total", "credit_total")
-
-    # -- batch steps -------------------------------------------------------------------
-    def _merge_transactions(self, table: KeyedTable, versions: DataFrame, batch_id: int):
-        """Merge versions into ``table``; return (previous rows, merged rows) of those ids."""
-        versions = versions.checkpoint(eager=True)
-        touched = table.touched(versions)
-        existing = table.read_buckets(touched)
-        ids = versions.select("TransactionId")
-        before = (existing.join(ids, "TransactionId", "left_semi") if existing is not None
-                  else None)
-        before = before.checkpoint(eager=True) if before is not None else None
-        merged = merge_versions(batch_id)(existing, versions)
-        table.write_buckets(merged, touched)
-        after = table.read_buckets(touched).join(ids, "TransactionId", "left_semi").checkpoint(eager=True)
-        return before, after
-
-    def ingest_batch(self, batch: DataFrame, batch_id: int, features: bool = True,
-                     spend: bool = True) -> None:
-        if batch.isEmpty():
-            return
-        versions = batch_versions(batch, batch_id)
-        before, after = self._merge_transactions(self.transactions, versions, batch_id)
-        if features:
-            self._update_customers(before, after)
-        if spend:
-            self._update_spend(batch, batch_id)
-
-    def _update_customers(self, before: DataFrame | None, after: DataFrame) -> None:
-        """Add the batch's changes to the additive customer state (see ``customer_state``)."""
-        cols = ingest.PAYMENT_COLUMNS
-        new = ingest.clean_from_checked(checked_from_versions(after)).select(
-            "TransactionId", F.struct(*cols).alias("nv"))
-        if before is None:
-            changed = new.withColumn("ov", F.lit(None).cast(new.schema["nv"].dataType))
-        else:
-            old = ingest.clean_from_checked(checked_from_versions(before)).select(
-                "TransactionId", F.struct(*cols).alias("ov"))
-            changed = old.join(new, "TransactionId", "full_outer").where(~F.col("ov").eqNullSafe(F.col("nv")))
-        signed = cstate.signed_rows(changed.where(F.col("ov").isNotNull()).select("ov.*"), -1).unionByName(
-            cstate.signed_rows(changed.where(F.col("nv").isNotNull()).select("nv.*"), 1))
-        # the delta reads the signed rows five times (sums and four value counts)
-        delta = cstate.aggregate_signed(signed.checkpoint(eager=True)).checkpoint(eager=True)
-        if delta.isEmpty():
-            return
-        touched = self.customers.touched(delta)
-        existing = self.customers.read_buckets(touched)
-        merged, rebuild = cstate.apply_delta(existing, delta)
-        merged = merged.checkpoint(eager=True)
-        if not merged.where("__rebuild").isEmpty():
-            # a replaced row held an extreme of its customer: rebuild those customers from rows
-            rows = ingest.clean_from_checked(checked_from_versions(self.transactions.read()))
-            fresh = cstate.state_from_rows(rows.join(rebuild, KEY, "left_semi"))
-            merged = merged.where(~F.col("__rebuild")).drop("__rebuild").unionByName(fresh)
-        else:
-            merged = merged.drop("__rebuild")
-        kept = existing.join(delta.select(KEY), KEY, "left_anti") if existing is not None else None
-        merged = merged.where(F.col("n") > 0)
-        self.customers.write_buckets(merged if kept is None else kept.unionByName(merged), touched)
-
-    def _update_spend(self, batch: DataFrame, batch_id: int) -> None:
-        ts = parse_event_time(EVENT_TIME)
-        late = ts.isNotNull() & (F.col("loaded_at") > ts + F.expr(f"INTERVAL {LATE_LIMIT_DAYS} DAYS"))
-        kept = batch.where(~late)
-        if kept.isEmpty():
-            return
-        versions = batch_versions(kept, batch_id)
-        horizon = batch.agg(F.max("loaded_at")).first()[0]
-        before, after = self._merge_transactions(self.spend_versions, versions, batch_id)
-        counted = ingest.clean_from_checked(checked_from_versions(after)).select(
-            KEY, F.to_date(EVENT_TIME).alias("day"))
-        pairs = counted if before is None else counted.unionByName(
-            ingest.clean_from_checked(checked_from_versions(before)).select(
-                KEY, F.to_date(EVENT_TIME).alias("day")))
-        pairs = pairs.distinct().checkpoint(eager=True)
-        all_counted = ingest.clean_from_checked(checked_from_versions(self.spend_versions.read()))
-        amount = F.col("Amount")
-        totals = all_counted.withColumn("day", F.to_date(EVENT_TIME)).join(
-            pairs, [KEY, "day"], "left_semi").groupBy(KEY, "day").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0.0)).alias("debit_total"),
-            F.coalesce(F.sum(F.when(amount < 0, -amount)), F.lit(0.0)).alias("credit_total"))
-        touched = self.daily.touched(pairs)
-        existing = self.daily.read_buckets(touched)
-        merged = totals if existing is None else existing.join(
-            pairs, [KEY, "day"], "left_anti").unionByName(totals)
-        self.daily.write_buckets(merged, touched)
-        self._evict_final_days(horizon)
-
-    def _evict_final_days(self, horizon) -> None:
-        """Drop versions whose day ended more than the late limit before the horizon."""
-        if horizon is None:
-            return
-        cutoff = F.lit(horizon) - F.expr(f"INTERVAL {LATE_LIMIT_DAYS + 1} DAYS")
-        stale = self.spend_versions.read().where(
-            parse_event_time(EVENT_TIME).isNotNull() & (parse_event_time(EVENT_TIME) < cutoff))
-        if stale.isEmpty():
-            return
-        touched = self.spend_versions.touched(stale)
-        existing = self.spend_versions.read_buckets(touched)
-        keep = existing.where(~(parse_event_time(EVENT_TIME).isNotNull()
-                                & (parse_event_time(EVENT_TIME) < cutoff)))
-        self.spend_versions.write_buckets(keep, touched)
-
-
-def run_payment_stream(spark: SparkSession, source: DataFrame, state_root: str, checkpoint: str,
-                       features: bool = True, spend: bool = True) -> PaymentState:
+        totals = [F.sum(c).alias(c) for c in ("n", "debit_total", "credit_total")]
+        return self.daily_changes.read().groupBy(KEY, "day").agg(*totals).where("n > 0")
+
+    def ingest_batch(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("n_rows", F.lit(1))
+        self.versions.write(latest(rows), batch_id)
+        self._add_customer_changes(batch_id)
+        final = F.date_add(F.to_date(F.coalesce(parse_event_time(EVENT_TIME), "loaded_at")), LATE_DAYS + 1)
+        self.timely_versions.write(latest(rows.where(arrived_in_time())).withColumn("final_on", final), batch_id)
+        self._add_daily_changes(batch_id)
+
+    def _add_customer_changes(self, batch_id: int) -> None:
+        signed = signed_changes(self.versions.read(), batch_id)
+        self.customer_sums.write(cstate.changed_sums(signed), batch_id)
+        self.customer_values.write(cstate.changed_values(signed), batch_id)
+
+    def _add_daily_changes(self, batch_id: int) -> None:
+        stored = self.timely_versions.read()
+        today = stored.where(F.col("batch") == batch_id).agg(F.to_date(F.min("loaded_at"))).first()[0]
+        if today is not None:
+            stored = stored.where((F.col("batch") == batch_id) | (F.col("final_on") >= F.lit(today)))
+        sign, amount = F.col("sign"), F.col("Amount")
+        self.daily_changes.write(signed_changes(stored, batch_id).groupBy(KEY, F.to_date(EVENT_TIME).alias("day")).agg(
+            F.sum("sign").alias("n"), F.sum(sign * F.greatest(amount, F.lit(0.0))).alias("debit_total"),
+            F.sum(sign * F.greatest(-amount, F.lit(0.0))).alias("credit_total")), batch_id)
+
+
+def run_payment_stream(spark: SparkSession, source: DataFrame, state_root: str, checkpoint: str) -> PaymentState:
     """Process everything available now, then stop; rerun to pick up newly landed files."""
     state = PaymentState(spark, state_root)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        state.ingest_batch(batch, batch_id, features=features, spend=spend)
-
-    query = (source.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    query = (source.writeStream.foreachBatch(state.ingest_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return state

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from scorecraft import jobs
 from scorecraft.operators import customer as cust
 from scorecraft.operators import monitoring
 from scorecraft.sources import ingest
+from scorecraft.sources.batches import BatchTable
 from scorecraft.streaming import payments as pay_stream
 from tests.oracle import _same
 
@@ -34,6 +36,47 @@ def assert_same_rows(a, b, key):
             assert _same(v, rb[k][c]), (k, c, v, rb[k][c])
 
 
+def assert_equals_batch(state, raw):
+    clean = ingest.clean_payments(raw)
+    assert_same_rows(state.clean(), clean, ["TransactionId"])
+    assert_same_rows(state.quarantine(), ingest.quarantine_payments(raw), ["TransactionId"])
+    assert_same_rows(state.customer_features(), cust.customer_features(clean), ["CustomerId"])
+    assert_same_rows(state.daily_spend(), monitoring.daily_customer_spend(raw), ["CustomerId", "day"])
+
+
+def test_batch_stopped_after_any_write_loses_nothing(spark, sf001, tmp_path, monkeypatch):
+    raw = jobs.raw_payments(spark, sf001)
+    parts = [spark.read.parquet(p) for p in land(spark, raw, str(tmp_path / "staged"), 2)]
+    state = pay_stream.PaymentState(spark, str(tmp_path / "state"))
+    state.ingest_batch(parts[0], 0)
+    write = BatchTable.write
+    for allowed in range(1, 5):
+        left = iter(range(allowed))
+
+        def stopped(table, rows, batch_id):
+            if next(left, None) is None:
+                raise InterruptedError
+            write(table, rows, batch_id)
+
+        monkeypatch.setattr(BatchTable, "write", stopped)
+        with pytest.raises(InterruptedError):
+            state.ingest_batch(parts[1], 1)
+    monkeypatch.setattr(BatchTable, "write", write)
+    state.ingest_batch(parts[1], 1)
+    state.ingest_batch(parts[1], 1)
+    assert_equals_batch(state, raw)
+
+
+def test_rows_sent_again_change_nothing(spark, sf001, tmp_path):
+    raw = jobs.raw_payments(spark, sf001)
+    state = pay_stream.PaymentState(spark, str(tmp_path))
+    state.ingest_batch(raw, 0)
+    later = F.lit("2100-01-01").cast("timestamp_ntz")
+    again = pay_stream.latest(state.versions.read()).limit(50).withColumn("loaded_at", later)
+    state.ingest_batch(again.select(raw.columns), 1)
+    assert state.customer_sums.read().where("batch = 1").isEmpty()
+
+
 def test_stream_with_restart_equals_batch(spark, sf001):
     raw = jobs.raw_payments(spark, sf001)
     base = tempfile.mkdtemp(prefix="scorecraft-stream-")
@@ -51,8 +94,4 @@ def test_stream_with_restart_equals_batch(spark, sf001):
             source = pay_stream.read_payment_stream(spark, landing, files_per_batch=1)
             state = pay_stream.run_payment_stream(spark, source, root, checkpoint)
 
-    clean = ingest.clean_payments(raw)
-    assert_same_rows(state.clean(), clean, ["TransactionId"])
-    assert_same_rows(state.quarantine(), ingest.quarantine_payments(raw), ["TransactionId"])
-    assert_same_rows(state.customer_features(), cust.customer_features(clean), ["CustomerId"])
-    assert_same_rows(state.daily_spend(), monitoring.daily_customer_spend(raw), ["CustomerId", "day"])
+    assert_equals_batch(state, raw)
