@@ -2,7 +2,6 @@
 
 from scorecraft.sources.readers import read_accounts, read_payments, read_score_requests
 from scorecraft.sources.ingest import (
-    checked_versions,
     clean_payments,
     latest_versions,
     quarantine_payments,
@@ -11,6 +10,6 @@ from scorecraft.sources.ingest import (
 
 __all__ = [
     "read_accounts", "read_payments", "read_score_requests",
-    "checked_versions", "clean_payments", "latest_versions", "quarantine_payments",
+    "clean_payments", "latest_versions", "quarantine_payments",
     "write_ingest",
 ]

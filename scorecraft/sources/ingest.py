@@ -1,12 +1,12 @@
 """Ingest of the raw payment log: latest version per transaction, validation, split.
 
 The latest-loaded row of each TransactionId is kept with ``row_number() = 1`` over a
-window partitioned by the id and ordered by ``loaded_at`` (ties broken by a row hash, so
-the choice is deterministic). Spark plans this as a partial group limit before the
-shuffle, so an id delivered millions of times is cut to one row per map task before it
-is sent, and as one sort on the reduce side. The row count per id, needed only for the
-quarantine, is a separate hash aggregate (also partial) joined to the rejected rows
-alone. The kept row is then validated with plain column expressions.
+window partitioned by the id and ordered by ``loaded_at`` and every other column, so the
+choice is deterministic. Spark plans this as a partial group limit before the shuffle, so
+an id delivered millions of times is cut to one row per map task before it is sent, and
+as one sort on the reduce side. Where row counts are needed too, for the quarantine, one
+partial aggregate finds both the greatest version and the count. The kept row is then
+validated with plain column expressions.
 """
 
 from __future__ import annotations
@@ -50,41 +50,44 @@ def latest_versions(payments: DataFrame) -> DataFrame:
             .where(F.col("__rn") == 1).drop("__rn"))
 
 
-def row_counts(payments: DataFrame) -> DataFrame:
-    """Rows per TransactionId, repeats included (a partial hash aggregate)."""
-    return payments.groupBy("TransactionId").agg(F.count(F.lit(1)).alias("n_rows"))
+def version() -> Column:
+    """A payment row as one value; the greatest of a transaction is its latest version."""
+    return F.struct(*VERSION_ORDER)
 
 
-def checked_versions(payments: DataFrame) -> DataFrame:
-    """Latest versions with ``reasons``, ``raw_time`` and the parsed event time."""
-    kept = latest_versions(payments).withColumn("reasons", rejection_reasons())
-    return kept.select(
-        *[parse_event_time(EVENT_TIME).alias(EVENT_TIME) if c == EVENT_TIME else F.col(c)
-          for c in PAYMENT_COLUMNS],
-        F.col(EVENT_TIME).alias("raw_time"),
-        "reasons",
-    )
+def merged_versions(rows: DataFrame) -> DataFrame:
+    """Latest version per TransactionId (null ids are one) and the sum of its ``n_rows``."""
+    return rows.groupBy("TransactionId").agg(F.max(version()).alias("version"), F.sum("n_rows").alias("n_rows")).select(
+        "TransactionId", "version.*", "n_rows")
+
+
+def counted_versions(payments: DataFrame) -> DataFrame:
+    """Latest version per TransactionId and the number of its rows, repeats included."""
+    return merged_versions(payments.withColumn("n_rows", F.lit(1)))
+
+
+def checked(versions: DataFrame) -> DataFrame:
+    """Versions with ``reasons``, ``raw_time`` and the parsed event time."""
+    return versions.withColumn("reasons", rejection_reasons()).withColumn("raw_time", F.col(EVENT_TIME)) \
+        .withColumn(EVENT_TIME, parse_event_time(EVENT_TIME))
 
 
 def clean_from_checked(checked: DataFrame) -> DataFrame:
     return checked.where(F.size("reasons") == 0).select(*PAYMENT_COLUMNS)
 
 
-def quarantine_from_checked(checked: DataFrame, counts: DataFrame | None = None) -> DataFrame:
-    rejected = checked.where(F.size("reasons") > 0)
-    if "n_rows" not in rejected.columns:
-        rejected = rejected.join(counts, "TransactionId", "left")
-    return rejected.select(*QUARANTINE_COLUMNS)
+def quarantine_from_checked(checked: DataFrame) -> DataFrame:
+    return checked.where(F.size("reasons") > 0).select(*QUARANTINE_COLUMNS)
 
 
 def clean_payments(payments: DataFrame) -> DataFrame:
     """The clean typed log: one row per TransactionId whose latest version is valid."""
-    return clean_from_checked(checked_versions(payments))
+    return clean_from_checked(checked(latest_versions(payments)))
 
 
 def quarantine_payments(payments: DataFrame) -> DataFrame:
     """Transactions whose latest version fails validation, with reasons and row counts."""
-    return quarantine_from_checked(checked_versions(payments), row_counts(payments))
+    return quarantine_from_checked(checked(counted_versions(payments)))
 
 
 def write_ingest(payments: DataFrame, clean_path: str, quarantine_path: str) -> None:
@@ -95,10 +98,9 @@ def write_ingest(payments: DataFrame, clean_path: str, quarantine_path: str) ->
     dedup shuffle runs once. Rerunning overwrites both outputs with the same rows.
     """
     staged = clean_path.rstrip("/") + "_checked"
-    (checked_versions(payments).withColumn("valid", F.size("reasons") == 0)
+    (checked(counted_versions(payments)).withColumn("valid", F.size("reasons") == 0)
      .write.mode("overwrite").partitionBy("valid").parquet(staged))
-    checked = payments.sparkSession.read.parquet(staged)
+    stored = payments.sparkSession.read.parquet(staged)
     valid = F.col("valid").cast("boolean")
-    checked.where(valid).select(*PAYMENT_COLUMNS).write.mode("overwrite").parquet(clean_path)
-    quarantine_from_checked(checked.where(~valid), row_counts(payments)).write.mode(
-        "overwrite").parquet(quarantine_path)
+    stored.where(valid).select(*PAYMENT_COLUMNS).write.mode("overwrite").parquet(clean_path)
+    quarantine_from_checked(stored.where(~valid)).write.mode("overwrite").parquet(quarantine_path)

@@ -21,7 +21,7 @@ the stored ones for its own transaction ids.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecraft.columns import EVENT_TIME, FEATURE_COLUMNS, KEY
@@ -42,23 +42,6 @@ def read_payment_stream(spark: SparkSession, folder: str, pattern: str = "*.parq
     return reader.parquet(folder)
 
 
-def _version() -> Column:
-    """A row as one value. The greatest is the version that the batch ingest keeps."""
-    return F.struct(*ingest.VERSION_ORDER)
-
-
-def latest(rows: DataFrame) -> DataFrame:
-    """The latest version of every transaction, and how many rows it had in all."""
-    return rows.groupBy("TransactionId").agg(F.max(_version()).alias("version"), F.sum("n_rows").alias("n_rows")).select(
-        "TransactionId", "version.*", "n_rows")
-
-
-def checked_from_versions(versions: DataFrame) -> DataFrame:
-    """Validate stored raw versions exactly as the batch ingest does."""
-    return versions.withColumn("reasons", ingest.rejection_reasons()).withColumn("raw_time", F.col(EVENT_TIME)) \
-        .withColumn(EVENT_TIME, parse_event_time(EVENT_TIME))
-
-
 def signed_changes(stored: DataFrame, batch_id: int) -> DataFrame:
     """Clean rows that a batch brought (sign 1) or replaced (sign -1).
 
@@ -67,11 +50,11 @@ def signed_changes(stored: DataFrame, batch_id: int) -> DataFrame:
     new = stored.where(F.col("batch") == batch_id)
     old = stored.where(F.col("batch") < batch_id).join(new.select("TransactionId"), "TransactionId", "left_semi")
     both = old.unionByName(new).groupBy("TransactionId").agg(
-        F.max(F.when(F.col("batch") < batch_id, _version())).alias("before"), F.max(_version()).alias("after"))
+        F.max(F.when(F.col("batch") < batch_id, ingest.version())).alias("before"), F.max(ingest.version()).alias("after"))
     content = lambda version: F.col(version).dropFields("loaded_at")
     signed = F.array(*[F.struct(F.lit(sign).alias("sign"), F.col(version).alias("version")) for sign, version in ((-1, "before"), (1, "after"))])
     rows = both.where(~content("before").eqNullSafe(content("after"))).select("TransactionId", F.inline(signed))
-    return checked_from_versions(rows.where("version is not null").select("TransactionId", "sign", "version.*")).where(F.size("reasons") == 0)
+    return ingest.checked(rows.where("version is not null").select("TransactionId", "sign", "version.*")).where(F.size("reasons") == 0)
 
 
 class PaymentState:
@@ -83,10 +66,10 @@ class PaymentState:
             for name in ("versions", "customer_sums", "customer_values", "timely_versions", "daily_changes"))
 
     def clean(self) -> DataFrame:
-        return ingest.clean_from_checked(checked_from_versions(latest(self.versions.read())))
+        return ingest.clean_from_checked(ingest.checked(ingest.merged_versions(self.versions.read())))
 
     def quarantine(self) -> DataFrame:
-        return ingest.quarantine_from_checked(checked_from_versions(latest(self.versions.read())))
+        return ingest.quarantine_from_checked(ingest.checked(ingest.merged_versions(self.versions.read())))
 
     def customer_features(self) -> DataFrame:
         features = cstate.features_from_changes(self.customer_sums.read(), self.customer_values.read(), self.clean())
@@ -98,11 +81,10 @@ class PaymentState:
         return self.daily_changes.read().groupBy(KEY, "day").agg(*totals).where("n > 0")
 
     def ingest_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("n_rows", F.lit(1))
-        self.versions.write(latest(rows), batch_id)
+        self.versions.write(ingest.counted_versions(batch), batch_id)
         self._add_customer_changes(batch_id)
         final = F.date_add(F.to_date(F.coalesce(parse_event_time(EVENT_TIME), "loaded_at")), LATE_DAYS + 1)
-        self.timely_versions.write(latest(rows.where(arrived_in_time())).withColumn("final_on", final), batch_id)
+        self.timely_versions.write(ingest.counted_versions(batch.where(arrived_in_time())).withColumn("final_on", final), batch_id)
         self._add_daily_changes(batch_id)
 
     def _add_customer_changes(self, batch_id: int) -> None:

@@ -72,7 +72,7 @@ def test_rows_sent_again_change_nothing(spark, sf001, tmp_path):
     state = pay_stream.PaymentState(spark, str(tmp_path))
     state.ingest_batch(raw, 0)
     later = F.lit("2100-01-01").cast("timestamp_ntz")
-    again = pay_stream.latest(state.versions.read()).limit(50).withColumn("loaded_at", later)
+    again = ingest.merged_versions(state.versions.read()).limit(50).withColumn("loaded_at", later)
     state.ingest_batch(again.select(raw.columns), 1)
     assert state.customer_sums.read().where("batch = 1").isEmpty()
 
