@@ -23,9 +23,19 @@ KEY = ["conv_id", "turn", "copy"]
 
 
 def _keyed(messages: DataFrame) -> DataFrame:
-    """conv_id, turn, copy, role and text; of rows that share conv_id and turn the greatest text stays."""
-    return messages.where("conv_id is not null").groupBy(F.col("conv_id").cast("long"), F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn")) \
-        .agg(F.max(F.struct("text", "role")).alias("m")).select("conv_id", "turn", F.lit(0).alias("copy"), "m.role", "m.text")
+    """conv_id, turn, copy, role and text of every row; rows without conv_id get new ones after the greatest."""
+    rows = messages.select(F.col("conv_id").cast("long"), F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"), "role", "text")
+    digest = F.xxhash64("role", "text")
+    kept = rows.where("conv_id is not null").withColumn("copy", F.row_number().over(Window.partitionBy("conv_id", "turn").orderBy(digest, "role", "text")) - 1)
+    lost = rows.where("conv_id is null")
+    if lost.isEmpty():
+        return kept.select(*KEY, "role", "text")
+    top = rows.agg(F.coalesce(F.max("conv_id"), F.lit(-1))).first()[0]
+    same = Window.partitionBy("turn", "role", "text").orderBy("turn")
+    lost = lost.select("turn", "role", "text", F.sha2(F.to_json(F.struct("role", "text")), 256).alias("digest"),
+                       F.row_number().over(same).alias("nth"), F.lit(0).alias("all"), F.lit(1).alias("one"))
+    numbered = with_total_before(lost, "all", ["turn", "digest", "nth"], "one")
+    return kept.select(*KEY, "role", "text").unionByName(numbered.select((F.col("before") + top + 1).alias("conv_id"), "turn", F.lit(0).alias("copy"), "role", "text"))
 
 
 def _lines(text: Column) -> Column:
@@ -123,8 +133,9 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     and turn. Only where messages reply to each other in a circle, the smallest comes first.
 
     Null texts are empty; empty lines are never matched. A null turn comes before all
-    others, as turn -1. Rows without conv_id are left out, and of rows that share conv_id
-    and turn the one with the greatest text stays; ``copy`` is 0. Other columns are ignored.
+    others, as turn -1. Every row stays: ``copy`` counts the rows that share conv_id and turn
+    from 0, by a hash of role and text. A row without conv_id is a conversation of its own,
+    unless quotations link it; it gets a conv_id above all given ones. Other columns are ignored.
     """
     parsed = staged(_keyed(messages).select(*KEY, F.floor(F.col("turn") / BLOCK_TURNS).alias("block"), "role", _lines(F.col("text")).alias("lines")), "messages")
     originals = staged(_originals(parsed), "originals")

@@ -9,7 +9,7 @@ SCHEMA = "conv_id long, turn long, role string, text string"
 
 
 def by_id(messages):
-    return {(r.conv_id, r.turn): r for r in link_quotations(messages).collect()}
+    return {(r.conv_id, r.turn): r for r in link_quotations(messages).collect() if r.copy == 0}
 
 
 def test_replies_and_order(spark):
@@ -18,7 +18,7 @@ def test_replies_and_order(spark):
     messages = spark.createDataFrame(rows + rows[:1], SCHEMA)
     found = by_id(messages)
     assert {k: r.reply_to and tuple(r.reply_to) for k, r in found.items()} == {(1, 0): None, (2, 0): (1, 0, 0), (3, 0): (2, 0, 0), (4, 0): None, (4, 1): (4, 0, 0), (5, 0): None}
-    assert [found[k].place for k in ((1, 0), (2, 0), (3, 0), (4, 0), (4, 1), (5, 0))] == [1, 2, 3, 1, 2, 1]
+    assert [found[k].place for k in ((1, 0), (2, 0), (3, 0), (4, 0), (4, 1), (5, 0))] == [1, 3, 4, 1, 2, 1]
     assert (found[3, 0].text, found[3, 0].levels) == ("Thanks", 2)
     assert [found[k].conversation for k in ((1, 0), (2, 0), (3, 0), (4, 1), (5, 0))] == [1, 1, 1, 4, 5]
     assert [k for k, r in found.items() if r.quoted] and not found[4, 1].quoted
@@ -27,11 +27,16 @@ def test_replies_and_order(spark):
 
 def test_copies_are_resolved_and_odd_rows_have_a_place(spark):
     rows = [(1, 0, "user", "Hello"), (2, 0, "user", "Hello"), (3, 0, "user", "> Hello\nHi"), (3, None, "user", "first"),
-            (4, 0, "user", "yes"), (4, 1, "user", "yes"), (4, 2, "user", "> yes\nno"), (4, 2, "user", None), (None, 1, "user", "lost")]
-    found = by_id(spark.createDataFrame(rows, SCHEMA).withColumn("place", F.lit("another column")))
-    assert {k: r.conversation for k, r in found.items()} == {(1, 0): 1, (2, 0): 2, (3, -1): 1, (3, 0): 1, (4, 0): 4, (4, 1): 4, (4, 2): 4}
-    assert (found[3, -1].place, found[3, 0].place, tuple(found[3, 0].reply_to), found[3, 0].quoted) == (2, 3, (1, 0, 0), True)
-    assert (tuple(found[4, 2].reply_to), found[4, 2].text) == ((4, 1, 0), "no")
+            (4, 0, "user", "yes"), (4, 1, "user", "yes"), (4, 2, "user", "> yes\nno"), (4, 2, "user", None), (4, 2, "user", None),
+            (None, 1, "user", "lost"), (None, 1, "user", "lost"), (None, None, None, None)]
+    found = link_quotations(spark.createDataFrame(rows, SCHEMA).withColumn("place", F.lit("another column"))).collect()
+    texts = [(r.conv_id if r.conv_id < 5 else None, r.turn, r.text) for r in found]
+    assert sorted(texts, key=str) == sorted([(c, -1 if t is None else t, (text or "").split("\n")[-1]) for c, t, _, text in rows], key=str)
+    assert len({(r.conv_id, r.turn, r.copy) for r in found}) == len({(r.conversation, r.place) for r in found}) == len(rows)
+    assert sorted(r.conversation for r in found) == [1, 1, 1, 2, 4, 4, 4, 4, 4, 5, 6, 7]
+    found = {(r.conv_id, r.turn, r.text): r for r in found}
+    assert (found[3, -1, "first"].place, found[3, 0, "Hi"].place, tuple(found[3, 0, "Hi"].reply_to), found[3, 0, "Hi"].quoted) == (2, 3, (1, 0, 0), True)
+    assert tuple(found[4, 2, "no"].reply_to) == tuple(found[4, 2, ""].reply_to) == (4, 1, 0)
 
 
 def test_whole_passages_at_every_level_from_any_thread(spark):
