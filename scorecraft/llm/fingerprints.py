@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from scorecraft.llm.staging import staged
 
-#: A paragraph is a line; long lines end at the first sentence end after so many characters.
-PARAGRAPH = r"[^\n]{1,100}[^\n.!?]*[.!?\n]*|\n+"
+#: A paragraph is a piece of a line: after so many characters it ends at the next sentence end or at
+#: the next word that does not end in a, e, o or s. Such ends depend on the words alone, so they are
+#: found again after an edit. Text without any is cut after 200 more characters.
+PARAGRAPH = r"[^\n]{1,30}(?:(?<![.!?])(?!(?<=[^ \t\naeos])[ \t])[^\n]){0,200}[.!? \t\n]*|\n+"
 SUBTABLES = 3
 #: Cells of each subtable in the fingerprint that is returned.
 SMALL = 4
@@ -28,7 +30,13 @@ PASSES = 4
 
 
 def paragraph_digests(text: Column) -> Column:
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda p: F.xxhash64(p)))
+    """Digests of all paragraphs, each hashed with its number among equal ones."""
+    named = lambda value, use: F.transform(F.array(value), use)[0]  # evaluates the value once
+    starts = lambda s: F.filter(F.transform(s, lambda x, i: F.when((i == 0) | (x != F.get(s, i - 1)), i)), lambda i: i.isNotNull())
+    numbered = lambda s, at: F.flatten(F.transform(at, lambda i, k: F.transform(
+        F.sequence(F.lit(1), F.coalesce(F.get(at, k + 1), F.size(s)) - i), lambda nth: F.xxhash64(F.get(s, i), nth))))
+    hashes = F.array_sort(F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda p: F.xxhash64(p)))
+    return named(hashes, lambda s: named(starts(s), lambda at: numbered(s, at)))
 
 
 def cell_of(digest: Column, subtable: Column, cells: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from scorecraft.llm.fingerprints import PARAGRAPH, compare_versions, differing_d
 def test_equals_sets_of_paragraphs(corpus):
     texts = {r.doc_id: r.text or "" for r in corpus.collect()}
     order = sorted(texts, reverse=True)
-    paragraphs = lambda text: set(re.findall(PARAGRAPH, text))
+    paragraphs = lambda text: {(p, n) for p, count in Counter(re.findall(PARAGRAPH, text)).items() for n in range(count)}
     alike = lambda a, b: 2 * len(a & b) / (len(a) + len(b)) if a or b else 1
     rows = compare_versions(corpus).collect()
     assert sorted(r.doc_id for r in rows) == sorted(texts)
@@ -30,6 +31,13 @@ def test_equals_sets_of_paragraphs(corpus):
     assert len(set(prints.values())) == len({frozenset(paragraphs(t)) for t in prints})
 
 
+def test_long_lines_have_several_paragraphs_and_repeats_count(spark, prose):
+    texts = [prose(1, 400), "x" * 2000, "One line that is there again.\n" * 3, "One line that is there again.\n" * 9]
+    rows = {r.doc_id: r for r in compare_versions(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert 0.5 < rows[0].near_edited < 0.8 and rows[1].near_edited > 0.2
+    assert rows[3].near_next == pytest.approx(2 * 3 / 12) and rows[2].fingerprint != rows[3].fingerprint
+
+
 def test_small_tables_are_retried_larger(spark):
     versions = spark.createDataFrame([(1, 0, list(range(300)), list(range(100, 350))), (2, 0, [], []), (3, 0, [5], [5])], "doc_id long, pair int, a array<long>, b array<long>")
     found = {r.doc_id: r.differing for r in differing_digests(versions, size=0.2).collect()}
