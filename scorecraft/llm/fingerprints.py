@@ -40,14 +40,19 @@ def paragraph_digests(text: Column) -> Column:
 
 
 def cell_of(digest: Column, subtable: Column, cells: Column) -> Column:
-    return F.pmod(F.xxhash64(digest, subtable), cells).cast("int")
+    return F.pmod(F.xxhash64(digest, subtable), cells)
 
 
 def fingerprint(digests: Column) -> Column:
-    """The table at its smallest size as text: count and exclusive or of every cell, in hex."""
+    """The table at its smallest size as text: count, exclusive or of the digests and of their checksums of every cell, in hex.
+
+    With the checksums, two stored tables can be subtracted and peeled.
+    """
+    xor = lambda values: F.lpad(F.hex(F.aggregate(values, F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d))), 16, "0")
+
     def cell(i: Column) -> Column:
         own = F.filter(digests, lambda d: cell_of(d, F.floor(i / SMALL).cast("int"), F.lit(SMALL)) == i % SMALL)
-        return F.concat(F.lpad(F.hex(F.size(own)), 8, "0"), F.lpad(F.hex(F.aggregate(own, F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d))), 16, "0"))
+        return F.concat(F.lpad(F.hex(F.size(own)), 8, "0"), xor(own), xor(F.transform(own, lambda d: F.xxhash64(d))))
 
     return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(SUBTABLES * SMALL - 1)), cell), "")
 
@@ -55,15 +60,14 @@ def fingerprint(digests: Column) -> Column:
 def _peeled(cells: DataFrame, subtable: int) -> DataFrame:
     """Take the single digests out of one subtable, and out of their cells in the others.
 
-    A digest has one cell in a subtable, so none is taken twice. Subtable -1 counts them.
+    A digest has one cell in a subtable, so none is taken twice. Subtable -1 keeps them, each in a cell of its own.
     """
     single = (F.col("subtable") == subtable) & (F.abs("n") == 1) & (F.col("sums") == F.xxhash64("digests"))
     others = [F.struct(F.lit(k).alias("subtable"), cell_of(F.col("digests"), F.lit(k), F.col("cells")).alias("cell"),
                        (-F.col("n")).alias("n"), F.col("digests"), F.col("sums")) for k in range(SUBTABLES) if k != subtable]
-    counted = F.struct(F.lit(-1).alias("subtable"), F.lit(0).alias("cell"), F.lit(1).cast("long").alias("n"),
-                       F.lit(0).cast("long").alias("digests"), F.lit(0).cast("long").alias("sums"))
+    found = F.struct(F.lit(-1).alias("subtable"), F.col("digests").alias("cell"), F.col("n"), F.col("digests"), F.col("sums"))
     kept = F.array(F.struct("subtable", "cell", "n", "digests", "sums"))
-    return _summed(cells.select("doc_id", "pair", "cells", F.inline(F.when(single, F.array(*others, counted)).otherwise(kept))))
+    return _summed(cells.select("doc_id", "pair", "cells", F.inline(F.when(single, F.array(*others, found)).otherwise(kept))))
 
 
 def _summed(cells: DataFrame) -> DataFrame:
@@ -72,7 +76,9 @@ def _summed(cells: DataFrame) -> DataFrame:
 
 
 def differing_digests(versions: DataFrame, size: float = 2.0) -> DataFrame:
-    """Number of digests in which pairs of versions differ: doc_id, pair, differing.
+    """Digests in which pairs of versions differ: doc_id, pair, their number ``differing``, and ``peeled``.
+
+    ``peeled`` has every such digest with its sign: 1 if only a has it, -1 if only b has it.
 
     ``versions`` has doc_id, pair and the digest arrays a and b. Tables have ``size`` cells
     for every digest, and four times as many on each new attempt.
@@ -91,8 +97,9 @@ def differing_digests(versions: DataFrame, size: float = 2.0) -> DataFrame:
             for subtable in range(SUBTABLES):
                 table = _peeled(table, subtable)
         done = staged(table.groupBy("doc_id", "pair").agg(
-            F.sum(F.when(F.col("subtable") < 0, F.col("n")).otherwise(0)).alias("differing"), F.max("subtable").alias("stuck")), "peeled")
-        solved = done.where("stuck < 0").select("doc_id", "pair", "differing")
+            F.array_sort(F.collect_list(F.when(F.col("subtable") < 0, F.struct(F.col("digests").alias("digest"), F.col("n").cast("int").alias("sign"))))).alias("peeled"),
+            F.max("subtable").alias("stuck")), "peeled")
+        solved = done.where("stuck < 0").select("doc_id", "pair", F.size("peeled").cast("long").alias("differing"), "peeled")
         found = solved if found is None else found.unionByName(solved)
         stuck = done.where("stuck >= 0").select("doc_id", "pair")
         if stuck.isEmpty():
@@ -115,7 +122,9 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     ``docs`` has doc_id (unique) and text. In the edited version the last third of the
     characters gives way to as many from the start of the next document, by descending
     doc_id (the first one follows the last). Returns doc_id, n_chars, edited_sha256,
-    fingerprint, edited_fingerprint, near_edited and near_next. Likeness is twice the
+    fingerprint, edited_fingerprint, near_edited, near_next, and the digests of the differing
+    paragraphs as edited_difference and next_difference: digest, and sign 1 if only the
+    document has it or -1 if only the other text has it. Likeness is twice the
     number of shared paragraphs over the number in both texts; it is 1 for two empty texts.
 
     Null texts count as empty. Rows without a doc_id are left out, and of rows that share
@@ -138,9 +147,12 @@ def compare_versions(docs: DataFrame) -> DataFrame:
 
     pair = lambda k, b: F.struct(F.lit(k).alias("pair"), F.col("digests").alias("a"), F.col(b).alias("b"))
     differing = differing_digests(versions.select("doc_id", F.inline(F.array(pair(0, "edited_digests"), pair(1, "next_digests")))))
-    counts = differing.groupBy("doc_id").agg(*[F.sum(F.when(F.col("pair") == k, F.col("differing"))).alias(f"d{k}") for k in (0, 1)])
+    counts = differing.groupBy("doc_id").agg(*[F.sum(F.when(F.col("pair") == k, F.col("differing"))).alias(f"d{k}") for k in (0, 1)],
+                                             *[F.first(F.when(F.col("pair") == k, F.col("peeled")), ignorenulls=True).alias(f"p{k}") for k in (0, 1)])
     alike = lambda d, b: F.coalesce(1 - F.coalesce(d, F.lit(0)) / F.nullif(F.size("digests") + F.size(b), F.lit(0)), F.lit(1.0))
+    none = F.array().cast("array<struct<digest:bigint,sign:int>>")
     return versions.join(counts, "doc_id", "left").select(
         "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("digests")).alias("fingerprint"),
         fingerprint(F.col("edited_digests")).alias("edited_fingerprint"),
-        alike("d0", "edited_digests").alias("near_edited"), alike("d1", "next_digests").alias("near_next"))
+        alike("d0", "edited_digests").alias("near_edited"), alike("d1", "next_digests").alias("near_next"),
+        F.coalesce("p0", none).alias("edited_difference"), F.coalesce("p1", none).alias("next_difference"))

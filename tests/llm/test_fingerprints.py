@@ -36,11 +36,14 @@ def test_long_lines_have_several_paragraphs_and_repeats_count(spark, prose):
     rows = {r.doc_id: r for r in compare_versions(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert 0.5 < rows[0].near_edited < 0.8 and rows[1].near_edited > 0.2
     assert rows[3].near_next == pytest.approx(2 * 3 / 12) and rows[2].fingerprint != rows[3].fingerprint
+    assert [p.sign for p in rows[3].next_difference] == [1] * 6 and len(rows[3].fingerprint) == 12 * 40
 
 
 def test_small_tables_are_retried_larger(spark):
     versions = spark.createDataFrame([(1, 0, list(range(300)), list(range(100, 350))), (2, 0, [], []), (3, 0, [5], [5])], "doc_id long, pair int, a array<long>, b array<long>")
-    found = {r.doc_id: r.differing for r in differing_digests(versions, size=0.2).collect()}
+    rows = differing_digests(versions, size=0.2).collect()
+    found = {r.doc_id: r.differing for r in rows}
+    assert {tuple(p) for r in rows for p in r.peeled} == {(d, 1) for d in range(100)} | {(d, -1) for d in range(300, 350)}
     assert found == {1: 150} or found == {1: 150, 2: 0, 3: 0}
 
 
