@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,10 @@ from scorecraft.llm.mixing import mix_sources
 from scorecraft.llm.repeated_passages import cut_repeated_passages
 from scorecraft.llm.sharding import sharded
 from scorecraft.llm.similarity_join import ngram_jaccard_join
-from scorecraft.llm.staging import new_folder
+from scorecraft.llm.staging import new_folder, staged
 from scorecraft.llm.tokens import decode, encode
 from scorecraft.llm.toxicity import fit_toxicity, labelled_documents, score_toxicity
+from scorecraft.llm.vector_codes import compress
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +87,15 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "archives")
     manifest = write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
     return read_archives(manifest, path).drop("url", "html")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of all vectors in steps of 1/4096, with their error and that of their label."""
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    steps = F.transform("embedding", lambda x: F.when(F.abs(x.cast("double")) < float("inf"), F.floor(x.cast("double") * 4096).cast("double")))
+    codes, books = compress(rows.select("vec_id", steps.alias("vector")))
+    labelled = staged(codes.join(rows.select("vec_id", "label"), "vec_id"), "vector-codes")
+    totals = staged(labelled.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    return labelled.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
