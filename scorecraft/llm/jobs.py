@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecraft.llm.archives import read_archives, write_archives
@@ -13,6 +13,7 @@ from scorecraft.llm.exact_search import exact_top_k
 from scorecraft.llm.fingerprints import compare_versions
 from scorecraft.llm.mixing import mix_sources
 from scorecraft.llm.repeated_passages import cut_repeated_passages
+from scorecraft.llm.secret_scan import find_secrets
 from scorecraft.llm.sharding import sharded
 from scorecraft.llm.similarity_join import ngram_jaccard_join
 from scorecraft.llm.staging import new_folder, staged
@@ -99,3 +100,14 @@ def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
     return labelled.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
         "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of secrets in every document: counts and digest of the plain patterns, and all spans."""
+    def spans(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f.kind, f.start.cast("string"), f.end.cast("string"))), ",")
+
+    plain = F.filter("findings", lambda f: f.kind != "literal")
+    counts = [F.size(F.filter("findings", lambda f: f.kind == kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return find_secrets(documents(spark, data_dir)).select(
+        "doc_id", *counts, F.sha2(spans(plain), 256).alias("base_sha256"), spans(F.col("findings")).alias("spans"))
