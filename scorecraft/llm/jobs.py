@@ -16,6 +16,7 @@ from scorecraft.llm.repeated_passages import cut_repeated_passages
 from scorecraft.llm.secret_scan import find_secrets
 from scorecraft.llm.sharding import sharded
 from scorecraft.llm.similarity_join import ngram_jaccard_join
+from scorecraft.llm.spelling_variants import group_variants, word_counts
 from scorecraft.llm.staging import new_folder, staged
 from scorecraft.llm.tokens import decode, encode
 from scorecraft.llm.toxicity import fit_toxicity, labelled_documents, score_toxicity
@@ -111,3 +112,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(F.filter("findings", lambda f: f.kind == kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
     return find_secrets(documents(spark, data_dir)).select(
         "doc_id", *counts, F.sha2(spans(plain), 256).alias("base_sha256"), spans(F.col("findings")).alias("spans"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the corpus with their near words, and the more frequent form that each is likely a variant of."""
+    return group_variants(word_counts(documents(spark, data_dir)))
