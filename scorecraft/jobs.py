@@ -7,11 +7,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecraft import storage
-from scorecraft.columns import KEY, LABEL
+from scorecraft.columns import KEY, LABEL, MODEL_INPUTS
 from scorecraft.operators import customer as cust
 from scorecraft.operators import labels as lab
 from scorecraft.operators import explain, loans, metrics, models, monitoring, profiling, scorecard, selection
@@ -52,8 +56,13 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean log and quarantine tables; return the clean log as written."""
     out = storage.dataset_dir(spark, data_dir, "ingest")
-    ingest.write_ingest(raw_payments(spark, data_dir), f"{out}/clean", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/clean")
+    return ingest.write_ingest(raw_payments(spark, data_dir), f"{out}/clean", f"{out}/quarantine")
+
+
+def ingest_csv_export(spark: SparkSession, export: str, out: str) -> DataFrame:
+    """The same from headed CSV files at ``export``, written under ``out``."""
+    storage.ensure_utc(spark)
+    return ingest.write_ingest(readers.read_payments_csv(spark, export), f"{out}/clean", f"{out}/quarantine")
 
 
 def quarantine_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,23 +275,43 @@ def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.prepare_training_data(spark, raw_payments(spark, data_dir), _out(spark, data_dir))
 
 
+def run_log_path(spark: SparkSession, data_dir: str, models_of: str = "risk") -> str:
+    return storage.growing_dir(spark, data_dir, "run_log", models_of)
+
+
 def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training.train_and_select_model(spark, prepared_customers(spark, data_dir), _out(spark, data_dir))
+    return training.train_and_select_model(spark, prepared_customers(spark, data_dir), _out(spark, data_dir), run_log_path(spark, data_dir))
 
 
 def model_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of every training run so far (training once if none has run yet)."""
-    path = training.paths(_out(spark, data_dir))["run_log"]
-    if not storage.exists(spark, path):
+    path = run_log_path(spark, data_dir)
+    if not storage.finished(spark, path):
         train_and_select_model(spark, data_dir)
     return spark.read.parquet(path)
 
 
-def selected_model(spark: SparkSession, data_dir: str):
-    out = _out(spark, data_dir)
-    if not storage.exists(spark, training.paths(out)["selected"]):
+def scoring_path(spark: SparkSession, data_dir: str, under: str = "") -> str:
+    """Where the model in use lies: the one that the latest training run kept. Trains if there is none."""
+    log = run_log_path(spark, data_dir)
+    if training.selected_path(spark, log, under) is None:
         train_and_select_model(spark, data_dir)
-    return training.load_selected(spark, out)
+    return training.selected_path(spark, log, under)
+
+
+def scoring_pipeline(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The model in use as one pipeline from clean transactions to probability."""
+    return PipelineModel.load(scoring_path(spark, data_dir))
+
+
+def selected_model(spark: SparkSession, data_dir: str, of_this_log: bool = False) -> PipelineModel:
+    """The model in use, from customer features to probability.
+
+    Payments that arrived since do not make it invalid. With ``of_this_log``, it must have
+    been trained on the payments as they are now.
+    """
+    path = scoring_path(spark, data_dir, _out(spark, data_dir) if of_this_log else "")
+    return PipelineModel(stages=PipelineModel.load(path).stages[1:])
 
 
 def _fit_single(spark: SparkSession, data_dir: str, name: str):
@@ -321,7 +350,7 @@ def fit_deep_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted probabilities of the test customers against their labels, by decile."""
-    model = selected_model(spark, data_dir)
+    model = selected_model(spark, data_dir, of_this_log=True)
     split = training.split_customers(prepared_customers(spark, data_dir))
     return metrics.calibration_table(models.predict(model, split.where("is_test")))
 
@@ -337,6 +366,12 @@ def loan_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.loan_training_set(clean(spark, data_dir), loan_outcomes(spark, data_dir))
 
 
+def train_default_model(spark: SparkSession, data_dir: str, features: Sequence[str] = MODEL_INPUTS, labels: DataFrame | None = None) -> DataFrame:
+    """Train on observed loan defaults, with what was known of the borrower before each loan."""
+    out = storage.dataset_dir(spark, data_dir, "default_models", tables=("payments", "loans", "repayments"))
+    return training.train_default_model(spark, loan_training_set(spark, data_dir), out, run_log_path(spark, data_dir, "default"), features, labels)
+
+
 def weight_of_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.weight_of_evidence(loan_training_set(spark, data_dir))
 
@@ -347,7 +382,7 @@ def proxy_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay and store the decision on every past loan; sum up what each risk band repaid."""
-    model, out = selected_model(spark, data_dir), storage.dataset_dir(spark, data_dir, "decisions", "loans")
+    model, out = selected_model(spark, data_dir), storage.dataset_dir(spark, data_dir, "decisions", "loans", tables=("payments", "loans", "repayments"))
     outcomes = loan_outcomes(spark, data_dir)
     decided = loans.replayed_decisions(model, loans.loan_training_set(clean(spark, data_dir), outcomes), outcomes)
     decided.write.mode("overwrite").parquet(out)
@@ -358,18 +393,28 @@ def decision_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every customer at the training snapshot and write the decisions table."""
-    model = selected_model(spark, data_dir)
+    pipeline = scoring_pipeline(spark, data_dir)
     cl = clean(spark, data_dir)
     snapshot = cl.agg(F.max("TransactionStartTime")).first()[0]
     out = storage.dataset_dir(spark, data_dir, "decisions", "customers")
-    scoring.score_customers(model, cl, snapshot).write.mode("overwrite").parquet(out)
+    scoring.score_customers(pipeline, cl, snapshot).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
+def score_new_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the transactions that requests carry, as a log that the model never saw.
+
+    Nothing but the stored pipeline, the transactions and their latest time is used.
+    """
+    log = req.requested_log(raw_score_requests(spark, data_dir)).checkpoint(eager=True)
+    snapshot = log.agg(F.max("TransactionStartTime")).first()[0] or dt.datetime(1970, 1, 1)
+    return scoring.score_log(scoring_pipeline(spark, data_dir), log, snapshot)
+
+
 def score_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk-band summary of the customer decisions (scoring them if not yet stored)."""
     path = storage.dataset_dir(spark, data_dir, "decisions", "customers")
-    table = spark.read.parquet(path) if storage.exists(spark, path) else score_customers(spark, data_dir)
+    table = spark.read.parquet(path) if storage.finished(spark, path) else score_customers(spark, data_dir)
     return scoring.score_band_summary(table)
 
 
@@ -392,7 +437,7 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stored requests in one run; write decisions and rejections as tables."""
     model = selected_model(spark, data_dir)
     decided, rejected = scoring.score_requests(model, raw_score_requests(spark, data_dir))
-    out = storage.dataset_dir(spark, data_dir, "decisions", "requests_batch")
+    out = storage.dataset_dir(spark, data_dir, "decisions", "requests_batch", tables=("score_requests",))
     rejected.write.mode("overwrite").parquet(f"{out}/rejected")
     decided.write.mode("overwrite").parquet(f"{out}/decisions")
     return spark.read.parquet(f"{out}/decisions")
@@ -427,10 +472,15 @@ def daily_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the landed requests as a stream with the stored model."""
+    """Score the landed requests as a stream with the model in use.
+
+    The stream and its decisions belong to one training run. Once a later run has kept
+    another model, all requests are decided anew, as in a batch run.
+    """
     storage.ensure_utc(spark)
     model = selected_model(spark, data_dir)
-    root = storage.growing_dir(spark, data_dir, "stream", "requests")
+    run_id, name = scoring_path(spark, data_dir).split("/")[-2:]
+    root = storage.growing_dir(spark, data_dir, "stream", "requests", f"{run_id}-{name}")
     source = req_stream.read_request_stream(spark, f"{data_dir}/score_requests.parque[t]")
     out = req_stream.run_request_stream(spark, source, model, f"{root}/tables", f"{root}/checkpoint")
     return out.decisions.read().select(*scoring.REQUEST_DECISION_COLUMNS)
@@ -447,7 +497,7 @@ def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributions of the selected model's raw output for every customer."""
-    pipe = selected_model(spark, data_dir)
+    pipe = selected_model(spark, data_dir, of_this_log=True)
     encoder, clf = pipe.stages[0], pipe.stages[1]
     customers = prepared_customers(spark, data_dir)
     encoded = encoder.transform(customers).select(KEY, "features")
@@ -477,24 +527,22 @@ def scorecard_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 
 def stored_labels_as_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(training.paths(_out(spark, data_dir))["customers"]).select(KEY, LABEL) \
-        if storage.exists(spark, training.paths(_out(spark, data_dir))["customers"]) \
-        else prepared_customers(spark, data_dir).select(KEY, LABEL)
+    return prepared_customers(spark, data_dir).select(KEY, LABEL)
 
 
 def bic_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stepwise search and store its steps for later comparisons."""
     train, _, cols = scorecard_split(spark, data_dir)
     steps = selection.bic_selection(spark, train, cols)
-    path = storage.dataset_dir(spark, data_dir, "selection", "bic")
+    path = storage.dataset_dir(spark, data_dir, "selection", "bic", tables=("payments", "accounts"))
     steps.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test, cols = scorecard_split(spark, data_dir)
-    path = storage.dataset_dir(spark, data_dir, "selection", "bic")
-    steps = (spark.read.parquet(path) if storage.exists(spark, path)
+    path = storage.dataset_dir(spark, data_dir, "selection", "bic", tables=("payments", "accounts"))
+    steps = (spark.read.parquet(path) if storage.finished(spark, path)
              else selection.bic_selection(spark, train, cols))
     chosen = [r.feature for r in steps.orderBy("step").collect()]
     sets = {"base_score_only": ["basic_score"], "all_variables": cols, "bic_selected": chosen}

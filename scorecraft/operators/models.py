@@ -60,12 +60,12 @@ def with_label(df: DataFrame, label: str = LABEL) -> DataFrame:
     return df.withColumn("label", F.col(label).cast("double"))
 
 
-def predict(model, df: DataFrame, key: str = KEY) -> DataFrame:
+def predict(model, df: DataFrame, key: str = KEY, label: str = LABEL) -> DataFrame:
     """(key, probability of class 1, prediction = probability > 0.5) per row."""
     scored = model.transform(df)
     p = vector_to_array("probability")[1]
     return scored.select(key, p.alias("probability"), (p > 0.5).cast("int").alias("prediction"),
-                         *[c for c in (LABEL,) if c in df.columns])
+                         *[c for c in (label,) if c in df.columns])
 
 
 def rank_coefficients(spark, names, coefficients) -> DataFrame:

@@ -66,6 +66,8 @@ def scale_numeric(columns: Sequence[str], means: Sequence[float], stds: Sequence
 
 
 def fit_scaling(imputed: DataFrame, columns: Sequence[str]) -> tuple[list[float], list[float]]:
+    if not columns:
+        return [], []
     row = imputed.agg(*[F.avg(c).alias(f"m_{c}") for c in columns],
                       *[F.stddev_pop(c).alias(f"s_{c}") for c in columns]).first()
     means = [float(row[f"m_{c}"] or 0.0) for c in columns]
@@ -98,9 +100,9 @@ class CustomerEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultP
         table = conform_features(dataset, num, cat, keep=()).persist()
         try:
             first = table.agg(
-                *[F.mode(c, True).alias(f"mode_{c}") for c in cat],
+                F.count("*"), *[F.mode(c, True).alias(f"mode_{c}") for c in cat],
                 *[F.array_sort(F.collect_set(c)).alias(f"lv_{c}") for c in cat]).first()
-            medians = fit_medians(table, num)
+            medians = fit_medians(table, num) if num else []
             modes = [MISSING_TEXT if first[f"mode_{c}"] is None else first[f"mode_{c}"] for c in cat]
             levels = [list(first[f"lv_{c}"] or []) or [m] for c, m in zip(cat, modes)]
             means, stds = fit_scaling(table.select(*impute_numeric(num, medians)), num)

@@ -7,29 +7,32 @@ Layout under an output folder ``out``:
 - ``training/customers`` (Parquet) and ``training/customers_csv`` (CSV with header)
 - ``training/encoder``: preprocessing fitted on the whole customer table
 - ``training/encoded``: (CustomerId, features, is_high_risk)
-- ``models/<run_id>/<candidate>``: every fitted candidate (encoder + classifier)
-- ``models/selected``: the winner, as one ``PipelineModel`` for scoring
-- ``models/run_log``: one row per (run, candidate), appended
+- ``models/<run_id>/<candidate>``: every fitted candidate, from clean transactions to probability
+
+The run log lies elsewhere, as it outlives the data that a model was trained on: one row per
+(run, candidate), appended, with the place of the stored model and whether it was kept.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorecraft import storage
-from scorecraft.columns import BEHAVIOUR_COLUMNS, KEY, LABEL, RFM_COLUMNS
+from scorecraft.columns import BEHAVIOUR_COLUMNS, CATEGORICAL_INPUTS, KEY, LABEL, MODEL_INPUTS, NUMERIC_INPUTS, RFM_COLUMNS
 from scorecraft.operators import customer as cust
 from scorecraft.operators import labels as lab
 from scorecraft.operators import metrics, models
 from scorecraft.operators.preprocess import CustomerEncoder, CustomerEncoderModel
 from scorecraft.operators.split import stratified_split
+from scorecraft.operators.transformers import CustomerFeatures
 from scorecraft.sources import ingest
 
 CUSTOMER_TABLE_COLUMNS = [KEY, *RFM_COLUMNS, LABEL, *BEHAVIOUR_COLUMNS]
@@ -54,8 +57,6 @@ def paths(out: str) -> dict:
         "encoder": f"{out}/training/encoder",
         "encoded": f"{out}/training/encoded",
         "models": f"{out}/models",
-        "selected": f"{out}/models/selected",
-        "run_log": f"{out}/models/run_log",
     }
 
 
@@ -70,10 +71,9 @@ def prepare_training_data(spark: SparkSession, payments: DataFrame, out: str) ->
     """Validate and deduplicate the log, build the labelled customer table, fit and store
     the preprocessing and the encoded training set. Returns the stored customer table."""
     p = paths(out)
-    ingest.write_ingest(payments, p["clean"], p["quarantine"])
-    clean = spark.read.parquet(p["clean"])
+    clean = ingest.write_ingest(payments, p["clean"], p["quarantine"])
     features = cust.customer_features(clean).checkpoint(eager=True)
-    if not storage.exists(spark, p["labels"]):
+    if not storage.finished(spark, p["labels"]):
         segments = lab.rfm_segments(features.select(KEY, *RFM_COLUMNS))
         segments.write.mode("overwrite").parquet(p["labels"])
     segments = spark.read.parquet(p["labels"])
@@ -89,7 +89,7 @@ def prepare_training_data(spark: SparkSession, payments: DataFrame, out: str) ->
 
 def ensure_prepared(spark: SparkSession, payments_fn, out: str) -> DataFrame:
     p = paths(out)
-    if not storage.exists(spark, p["encoded"]):
+    if not storage.finished(spark, p["encoded"]):
         prepare_training_data(spark, payments_fn(), out)
     return spark.read.parquet(p["customers"])
 
@@ -98,73 +98,96 @@ def split_customers(customers: DataFrame, share: float = 0.2, seed: int = 42) ->
     return stratified_split(customers, LABEL, share, seed).checkpoint(eager=True)
 
 
-def fit_candidate(name: str, encoder: CustomerEncoderModel, train: DataFrame, seed: int = 42):
-    """Fit one candidate on encoded training rows; returns (PipelineModel, params)."""
-    encoded = models.with_label(encoder.transform(train)).select(KEY, "features", "label").persist()
+def fit_candidate(name: str, encoder: CustomerEncoderModel, train: DataFrame, seed: int = 42, label: str = LABEL):
+    """Fit one candidate on encoded training rows; returns (classifier, settings)."""
+    encoded = models.with_label(encoder.transform(train), label).select("features", "label").persist()
     try:
         est = models.candidate(name, encoded.count(), seed)
-        clf = est.fit(encoded)
+        return est.fit(encoded), models.candidate_params(est)
     finally:
         encoded.unpersist()
-    return PipelineModel(stages=[encoder, clf]), models.candidate_params(est)
 
 
-def evaluate(model: PipelineModel, test: DataFrame) -> dict:
-    scored = models.predict(model, test).persist()
+def evaluate(model: PipelineModel, test: DataFrame, key: str = KEY, label: str = LABEL) -> dict:
+    scored = models.predict(model, test, key, label).persist()
     try:
-        row = metrics.classification_metrics(scored).first()
+        row = metrics.classification_metrics(scored, label).first()
         out = {k: float(row[k]) for k in ("accuracy", "precision", "recall", "f1")}
-        out["roc_auc"] = metrics.roc_auc_value(scored)
+        out["roc_auc"] = metrics.roc_auc_value(scored, label)
     finally:
         scored.unpersist()
     return out
 
 
-def train_and_select_model(spark: SparkSession, customers: DataFrame, out: str,
-                           candidates=models.CANDIDATES, seed: int = 42) -> DataFrame:
-    """Fit every candidate on the training split, evaluate on the test split, keep the best.
+def compare_candidates(table: DataFrame, encoder: CustomerEncoder, out: str, run_log: str, before: Sequence[Transformer] = (),
+                       key: str = KEY, label: str = LABEL, candidates: Sequence[str] = models.CANDIDATES, seed: int = 42) -> list[dict]:
+    """Fit every candidate on the training split of ``table``, evaluate on the test split, choose the best.
 
     Preprocessing is fitted on the training split only. The best ROC AUC wins, the earlier
-    candidate on a tie. Every candidate is stored, its run-log row appended, and the winner
-    stored as the scoring model. Returns the leaderboard.
+    candidate on a tie. Every candidate is stored under ``out`` as one pipeline: the steps
+    ``before``, the fitted encoder, the classifier. The run's rows are appended to
+    ``run_log`` last, so a logged model is always whole.
     """
-    p = paths(out)
-    split = split_customers(customers, seed=seed)
-    train = split.where(~F.col("is_test")).drop("is_test")
-    test = split.where(F.col("is_test")).drop("is_test")
-    encoder = CustomerEncoder().fit(train)
-    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    train = train.checkpoint(eager=True)
-    test = test.checkpoint(eager=True)
-
-    def run(name):
-        model, params = fit_candidate(name, encoder, train, seed)
-        path = f"{p['models']}/{run_id}/{name}"
-        model.write().overwrite().save(path)
-        return name, model, evaluate(model, test), params, path
+    spark = table.sparkSession
+    split = stratified_split(table, label, 0.2, seed, key).checkpoint(eager=True)
+    train, test = (split.where(is_test).drop("is_test") for is_test in (~F.col("is_test"), F.col("is_test")))
+    sizes = {"n_train": train.count(), "n_test": test.count(), "n_test_positive": test.where(F.col(label) == 1).count()}
+    fitted = encoder.fit(train)
+    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+    def run(name: str) -> dict:
+        classifier, params = fit_candidate(name, fitted, train, seed, label)
+        path = f"{out}/{run_id}/{name}"
+        PipelineModel(stages=[*before, fitted, classifier]).write().overwrite().save(path)
+        return {"run_id": run_id, "model": name, "params": params, "model_path": path, **sizes,
+                "metrics": evaluate(PipelineModel(stages=[fitted, classifier]), test, key, label)}
 
     # the candidates are independent: their Spark jobs run side by side
     with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
-        results = list(pool.map(run, candidates))
-    board, fitted = [], {}
-    for name, model, metrics_row, params, path in results:
-        fitted[name] = model
-        board.append((name, metrics_row, params, path))
-    best = None
-    for i, (name, m, _, _) in enumerate(board):
-        auc = m["roc_auc"] if m["roc_auc"] is not None else float("-inf")
-        if best is None or auc > best[1]:
-            best = (i, auc)
-    rows, log_rows = [], []
-    for i, (name, m, params, path) in enumerate(board):
-        sel = i == best[0]
-        rows.append((name, m["accuracy"], m["precision"], m["recall"], m["f1"], m["roc_auc"], sel))
-        log_rows.append((run_id, name, params, m, path, sel))
-    fitted[board[best[0]][0]].write().overwrite().save(p["selected"])
-    spark.createDataFrame(log_rows, RUN_LOG_SCHEMA).write.mode("append").parquet(p["run_log"])
-    return spark.createDataFrame(rows, "model string, accuracy double, precision double, recall double, "
-                                       "f1 double, roc_auc double, selected boolean")
-
-
-def load_selected(spark: SparkSession, out: str) -> PipelineModel:
-    return PipelineModel.load(paths(out)["selected"])
+        board = list(pool.map(run, candidates))
+    auc = [float("-inf") if r["metrics"]["roc_auc"] is None else r["metrics"]["roc_auc"] for r in board]
+    for i, row in enumerate(board):
+        row["selected"] = i == auc.index(max(auc))
+    spark.createDataFrame([tuple(row[f.name] for f in RUN_LOG_SCHEMA) for row in board], RUN_LOG_SCHEMA).write.mode("append").parquet(run_log)
+    return board
+
+
+def train_and_select_model(spark: SparkSession, customers: DataFrame, out: str, run_log: str,
+                           candidates: Sequence[str] = models.CANDIDATES, seed: int = 42) -> DataFrame:
+    """Train the candidates on labelled customers; returns the leaderboard.
+
+    The stored pipelines start from clean transactions: they need these and a snapshot.
+    """
+    board = compare_candidates(customers, CustomerEncoder(), f"{paths(out)['models']}", run_log, [CustomerFeatures()], candidates=candidates, seed=seed)
+    names = ["accuracy", "precision", "recall", "f1", "roc_auc"]
+    return spark.createDataFrame([(r["model"], *[r["metrics"][m] for m in names], r["selected"]) for r in board],
+                                 f"model string, {', '.join(f'{m} double' for m in names)}, selected boolean")
+
+
+def train_default_model(spark: SparkSession, table: DataFrame, out: str, run_log: str, features: Sequence[str] = MODEL_INPUTS,
+                        labels: DataFrame | None = None, label: str = "defaulted") -> DataFrame:
+    """Train the candidates on loans with observed outcomes and a chosen part of the model inputs.
+
+    ``table`` has a row per LoanId with the model inputs as they stood when the loan was
+    issued. ``labels`` (LoanId and a 0/1 column named by ``label``) may replace its own
+    outcomes; loans without a label there take no part. Only the chosen features are
+    encoded, so no other column can reach a model.
+    """
+    unknown = sorted(set(features) - set(MODEL_INPUTS))
+    if unknown or not features:
+        raise ValueError(f"no model inputs: {', '.join(unknown)}" if unknown else "choose at least one feature")
+    if labels is not None:
+        table = table.drop(label).join(labels.select("LoanId", label), "LoanId")
+    encoder = CustomerEncoder(numericCols=[c for c in NUMERIC_INPUTS if c in features], categoricalCols=[c for c in CATEGORICAL_INPUTS if c in features])
+    board = compare_candidates(table.where(F.col(label).isNotNull()), encoder, out, run_log, key="LoanId", label=label)
+    names = ["accuracy", "precision", "recall", "f1", "roc_auc"]
+    rows = [(r["model"], len(set(features)), r["n_train"], r["n_test"], r["n_test_positive"], *[r["metrics"][m] for m in names], r["selected"]) for r in board]
+    return spark.createDataFrame(rows, f"model string, n_features int, n_train long, n_test long, n_test_defaulted long, {', '.join(f'{m} double' for m in names)}, selected boolean")
+
+
+def selected_path(spark: SparkSession, run_log: str, under: str = "") -> str | None:
+    """Where the model lies that the latest run kept; only runs that stored their models ``under`` a folder count."""
+    if not storage.finished(spark, run_log):
+        return None
+    kept = spark.read.parquet(run_log).where(F.col("selected") & F.col("model_path").startswith(under)).orderBy(F.desc("run_id")).first()
+    return kept and kept.model_path

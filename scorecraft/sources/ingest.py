@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scorecraft.columns import EVENT_TIME, REQUIRED_FIELDS
 from scorecraft.functions import nan_to_null, parse_event_time
-from scorecraft.sources.schemas import PAYMENTS_SCHEMA
+from scorecraft.sources.schemas import CLEAN_PAYMENTS_SCHEMA, PAYMENTS_SCHEMA
 
 PAYMENT_COLUMNS = [f.name for f in PAYMENTS_SCHEMA.fields]
 # Versions of one transaction are ordered by load time, then by every other column
@@ -90,17 +90,18 @@ def quarantine_payments(payments: DataFrame) -> DataFrame:
     return quarantine_from_checked(checked(counted_versions(payments)))
 
 
-def write_ingest(payments: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write the clean log and the quarantine table.
+def write_ingest(payments: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Write the clean log and the quarantine table, and return the clean log as written.
 
     The checked versions are written once (partitioned by validity) to
     ``<clean_path>_checked``; both outputs are then written from that table, so the
     dedup shuffle runs once. Rerunning overwrites both outputs with the same rows.
     """
-    staged = clean_path.rstrip("/") + "_checked"
-    (checked(counted_versions(payments)).withColumn("valid", F.size("reasons") == 0)
-     .write.mode("overwrite").partitionBy("valid").parquet(staged))
-    stored = payments.sparkSession.read.parquet(staged)
-    valid = F.col("valid").cast("boolean")
+    spark, staged = payments.sparkSession, clean_path.rstrip("/") + "_checked"
+    versions = checked(counted_versions(payments)).withColumn("valid", F.size("reasons") == 0)
+    versions.write.mode("overwrite").partitionBy("valid").parquet(staged)
+    stored = spark.read.schema(versions.schema).parquet(staged)
+    valid = F.col("valid")
     stored.where(valid).select(*PAYMENT_COLUMNS).write.mode("overwrite").parquet(clean_path)
     quarantine_from_checked(stored.where(~valid)).write.mode("overwrite").parquet(quarantine_path)
+    return spark.read.schema(CLEAN_PAYMENTS_SCHEMA).parquet(clean_path)

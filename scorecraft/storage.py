@@ -7,13 +7,10 @@ checkpoint directory). Nothing is written to a machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-#: Tables that stored results are computed from.
-INPUT_TABLES = ("payments", "accounts", "score_requests")
-
-
 def storage_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -34,10 +31,10 @@ def _tag(*parts: object) -> str:
     return hashlib.sha1("\n".join(map(str, parts)).encode()).hexdigest()[:12]
 
 
-def input_files(spark: SparkSession, data_dir: str) -> list[str]:
-    """Path, size and modification time of every file of the scoring tables in ``data_dir``."""
+def input_files(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> list[str]:
+    """Path, size and modification time of every file of the named tables in ``data_dir``."""
     found = []
-    for table in INPUT_TABLES:
+    for table in tables:
         fs, path = _file_system(spark, f"{data_dir}/{table}.parquet")
         if fs.exists(path):
             files = fs.listFiles(path, True)
@@ -55,13 +52,14 @@ def growing_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([storage_root(spark), "scorecraft", __version__, _tag(fs.makeQualified(path)), *parts])
 
 
-def dataset_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """A folder for outputs computed from the tables in ``data_dir`` as they are now.
+def dataset_dir(spark: SparkSession, data_dir: str, *parts: str, tables: Sequence[str] = ("payments",)) -> str:
+    """A folder for outputs computed from ``tables`` of ``data_dir`` as they are now.
 
-    Keyed by the input files and the library version: once a table changes, labels, models
-    and decisions computed from it are no longer found and are computed again.
+    Keyed by the files of these tables and the library version: once one of them changes,
+    labels and training sets computed from it are no longer found and are computed again.
+    Tables that an output does not depend on may change without effect.
     """
-    return growing_dir(spark, data_dir, _tag(*input_files(spark, data_dir)), *parts)
+    return growing_dir(spark, data_dir, _tag(*input_files(spark, data_dir, tables)), *parts)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -69,6 +67,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` as a whole, and not stopped on the way."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 def ensure_utc(spark: SparkSession) -> None:
     """Wall-clock timestamps are compared and formatted as UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -40,6 +40,6 @@ def test_csv_round_trips(spark, tmp_path):
         [("T1", "A1", "C1", "UGX", "256", "P1", "X1", "airtime", "web", 10.0, 10.0,
           "2024-11-15T02:18:49Z", "NA", 0, None)], PAYMENTS_SCHEMA)
     raw.write.mode("overwrite").option("header", True).csv(root + "/payments")
-    got = readers.read_payments(spark, root + "/payments", fmt="csv").first()
+    got = readers.read_payments_csv(spark, root + "/payments").first()
     assert got.PricingStrategy is None and got.Amount == 10.0 and got.FraudResult == 0
     assert not math.isnan(got.Value)
