@@ -67,6 +67,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if there is no such path."""
+    fs, jpath = _file_system(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(jpath) if f.isDirectory()] if fs.exists(jpath) else []
+
+
 def finished(spark: SparkSession, path: str) -> bool:
     """Whether a table was written to ``path`` as a whole, and not stopped on the way."""
     return exists(spark, f"{path}/_SUCCESS")

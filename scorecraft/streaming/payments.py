@@ -1,22 +1,24 @@
 """Streaming ingest of the payment log, with incremental customer features and daily spend.
 
 The log is read as a file stream (new Parquet files as they land, in arrival order).
-Every micro-batch appends to tables with one folder per batch, and readers put the batches
-together:
+Every micro-batch appends to these tables (see ``sources.batches``):
 
-- ``versions``: the latest version of each transaction in the batch and its row count. The
-  clean log and the quarantine are the latest versions over all batches, validated exactly
-  as the batch ingest validates.
+- ``versions``: the latest version of each transaction in the batch and its row count;
 - ``customer_sums``, ``customer_values``: what the batch changed in each customer's
-  features; see ``customer_state``.
+  features; see ``customer_state``;
 - ``timely_versions``, ``daily_changes``: the same for daily spend, which ignores versions
-  that arrive more than 15 days after their event. A day is final 15 days after its end,
-  and versions of final days are not read again.
-
-What a batch writes depends only on the batch and on earlier ones. A batch that runs again
-after a stop, wherever it stopped, replaces what it had written and counts nothing twice.
-No batch rewrites what others wrote. To find the versions that it replaces, a batch scans
-the stored ones for its own transaction ids.
+  that arrive more than 15 days after their event.
+
+To find the versions that it replaces, a batch reads only the buckets that its own
+transaction ids fall into. What a batch writes depends only on the batch and on earlier
+ones. A batch that runs again after a stop, wherever it stopped, replaces what it had
+written and counts nothing twice.
+
+When later batches have grown to a share of what was summed up before, all are summed up
+into a new generation. Beside the tables above it has the finished ones: ``clean``,
+``quarantine``, ``customers``, ``daily_spend``. So every row is rewritten a few times in its
+life, and not once per batch. Readers take the finished tables and merge what changed since.
+A stop on the way leaves an unfinished generation that nobody reads.
 """
 
 from __future__ import annotations
@@ -24,15 +26,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorecraft import storage
 from scorecraft.columns import EVENT_TIME, FEATURE_COLUMNS, KEY
-from scorecraft.functions import elapsed_days, parse_event_time
+from scorecraft.functions import elapsed_days
 from scorecraft.operators import customer as cust
-from scorecraft.operators.monitoring import LATE_DAYS, arrived_in_time
+from scorecraft.operators.monitoring import arrived_in_time
 from scorecraft.sources import ingest
-from scorecraft.sources.batches import BatchTable
+from scorecraft.sources.batches import BatchTable, latest_generation, publish_generation
 from scorecraft.sources.schemas import PAYMENTS_SCHEMA
 from scorecraft.streaming import customer_state as cstate
 
+DAILY_TOTALS = ["n", "debit_total", "credit_total"]
+
 
 def read_payment_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                         files_per_batch: int | None = None) -> DataFrame:
@@ -57,50 +62,105 @@ def signed_changes(stored: DataFrame, batch_id: int) -> DataFrame:
     return ingest.checked(rows.where("version is not null").select("TransactionId", "sign", "version.*")).where(F.size("reasons") == 0)
 
 
-class PaymentState:
-    """The tables that one payment stream appends to under ``root``."""
+def _daily(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(KEY, "day").agg(*[F.sum(c).alias(c) for c in DAILY_TOTALS])
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.versions, self.customer_sums, self.customer_values, self.timely_versions, self.daily_changes = (
-            BatchTable(spark, f"{root}/{name}")
-            for name in ("versions", "customer_sums", "customer_values", "timely_versions", "daily_changes"))
+
+class PaymentState:
+    """The tables that one payment stream keeps under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        self.spark, self.root, self.buckets = spark, root, buckets
+        self._open(latest_generation(spark, root))
+
+    def _open(self, generation: int) -> None:
+        self.generation = generation
+        table = lambda name, by=None: BatchTable(self.spark, f"{self.root}/through={generation}/{name}", by, self.buckets)
+        self.versions, self.timely_versions = table("versions", "TransactionId"), table("timely_versions", "TransactionId")
+        self.customer_sums, self.customer_values, self.daily_changes = map(table, ("customer_sums", "customer_values", "daily_changes"))
+
+    def _finished(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/through={self.generation}/{name}")
+
+    def _merged(self, name: str, changes: DataFrame, keys: list[str], current) -> DataFrame:
+        """A finished table in which the rows of all keys that changed since are worked out anew."""
+        if self.generation < 0:
+            return current(lambda rows: rows)
+        changed = changes.where(F.col("batch") > self.generation).select(*keys).distinct().checkpoint(eager=True)
+        if changed.isEmpty():
+            return self._finished(name)
+        same = [F.col(f"changed.{k}").eqNullSafe(F.col(f"rows.{k}")) for k in keys]
+        pick = lambda how: lambda rows: rows.alias("rows").join(changed.alias("changed"), same, how)
+        fresh = current(pick("left_semi"))
+        return pick("left_anti")(self._finished(name)).select(*fresh.columns).unionByName(fresh)
+
+    def _checked(self, only) -> DataFrame:
+        return ingest.checked(ingest.merged_versions(only(self.versions.read())))
 
     def clean(self) -> DataFrame:
-        return ingest.clean_from_checked(ingest.checked(ingest.merged_versions(self.versions.read())))
+        return self._merged("clean", self.versions.read(), ["TransactionId"], lambda only: ingest.clean_from_checked(self._checked(only)))
 
     def quarantine(self) -> DataFrame:
-        return ingest.quarantine_from_checked(ingest.checked(ingest.merged_versions(self.versions.read())))
+        return self._merged("quarantine", self.versions.read(), ["TransactionId"], lambda only: ingest.quarantine_from_checked(self._checked(only)))
+
+    def _customers(self, only) -> DataFrame:
+        totals = cstate.customer_totals(only(self.customer_sums.read()), self.clean())
+        return cstate.features_from_totals(totals, cstate.value_totals(only(self.customer_values.read())))
 
     def customer_features(self) -> DataFrame:
-        features = cstate.features_from_changes(self.customer_sums.read(), self.customer_values.read(), self.clean())
+        features = self._merged("customers", self.customer_sums.read(), [KEY], self._customers)
         return cust.with_snapshot(features, None).select(
             KEY, elapsed_days(F.col("snapshot"), F.col("last_event")).alias("Recency"), *FEATURE_COLUMNS[1:])
 
     def daily_spend(self) -> DataFrame:
-        totals = [F.sum(c).alias(c) for c in ("n", "debit_total", "credit_total")]
-        return self.daily_changes.read().groupBy(KEY, "day").agg(*totals).where("n > 0")
+        return self._merged("daily_spend", self.daily_changes.read(), [KEY, "day"], lambda only: _daily(only(self.daily_changes.read())).where("n > 0"))
 
     def ingest_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.versions.write(ingest.counted_versions(batch), batch_id)
-        self._add_customer_changes(batch_id)
-        final = F.date_add(F.to_date(F.coalesce(parse_event_time(EVENT_TIME), "loaded_at")), LATE_DAYS + 1)
-        self.timely_versions.write(ingest.counted_versions(batch.where(arrived_in_time())).withColumn("final_on", final), batch_id)
-        self._add_daily_changes(batch_id)
-
-    def _add_customer_changes(self, batch_id: int) -> None:
-        signed = signed_changes(self.versions.read(), batch_id)
+        signed = signed_changes(self.versions.beside(batch_id), batch_id)
         self.customer_sums.write(cstate.changed_sums(signed), batch_id)
         self.customer_values.write(cstate.changed_values(signed), batch_id)
+        self.timely_versions.write(ingest.counted_versions(batch.where(arrived_in_time())), batch_id)
+        self._add_daily_changes(batch_id)
 
     def _add_daily_changes(self, batch_id: int) -> None:
-        stored = self.timely_versions.read()
-        today = stored.where(F.col("batch") == batch_id).agg(F.to_date(F.min("loaded_at"))).first()[0]
-        if today is not None:
-            stored = stored.where((F.col("batch") == batch_id) | (F.col("final_on") >= F.lit(today)))
+        """Payments that the batch adds to a day, and those that it takes off one.
+
+        New payments stop counting for a day 15 days after it ends. A correction that moves a
+        payment to a later day still takes it off its old one, so it never counts twice.
+        """
         sign, amount = F.col("sign"), F.col("Amount")
-        self.daily_changes.write(signed_changes(stored, batch_id).groupBy(KEY, F.to_date(EVENT_TIME).alias("day")).agg(
-            F.sum("sign").alias("n"), F.sum(sign * F.greatest(amount, F.lit(0.0))).alias("debit_total"),
-            F.sum(sign * F.greatest(-amount, F.lit(0.0))).alias("credit_total")), batch_id)
+        self.daily_changes.write(_daily(signed_changes(self.timely_versions.beside(batch_id), batch_id).select(
+            KEY, F.to_date(EVENT_TIME).alias("day"), sign.alias("n"), (sign * F.greatest(amount, F.lit(0.0))).alias("debit_total"),
+            (sign * F.greatest(-amount, F.lit(0.0))).alias("credit_total"))), batch_id)
+
+    def sum_up(self) -> None:
+        """Write a new generation from all batches so far, then use it."""
+        through = self.versions.read().agg(F.max("batch")).first()[0]
+        new = PaymentState(self.spark, self.root, self.buckets)
+        new._open(through)
+        new.versions.write(ingest.merged_versions(self.versions.read()), through)
+        new.timely_versions.write(ingest.merged_versions(self.timely_versions.read()), through)
+        checked = ingest.checked(new.versions.read())
+        finished = {"clean": ingest.clean_from_checked(checked), "quarantine": ingest.quarantine_from_checked(checked)}
+        for name, rows in finished.items():
+            rows.write.mode("overwrite").parquet(f"{self.root}/through={through}/{name}")
+        new.customer_sums.write(cstate.customer_totals(self.customer_sums.read(), new._finished("clean")), through)
+        new.customer_values.write(cstate.value_totals(self.customer_values.read()), through)
+        new.daily_changes.write(_daily(self.daily_changes.read()).where("n > 0"), through)
+        finished |= {"customers": cstate.features_from_totals(new.customer_sums.read(), new.customer_values.read()),
+                     "daily_spend": new.daily_changes.read().drop("batch")}
+        for name in ("customers", "daily_spend"):
+            finished[name].write.mode("overwrite").parquet(f"{self.root}/through={through}/{name}")
+        publish_generation(self.spark, self.root, through, list(finished))
+        self._open(through)
+
+    def sum_up_if_grown(self, share: float = 0.25) -> None:
+        """Sum up once the batches since hold more than ``share`` of the rows before them."""
+        counts = self.versions.read().agg(
+            F.count_if(F.col("batch") <= self.generation).alias("before"), F.count_if(F.col("batch") > self.generation).alias("since")).first()
+        if counts.since > share * counts.before:
+            self.sum_up()
 
 
 def run_payment_stream(spark: SparkSession, source: DataFrame, state_root: str, checkpoint: str) -> PaymentState:
@@ -109,4 +169,6 @@ def run_payment_stream(spark: SparkSession, source: DataFrame, state_root: str,
     query = (source.writeStream.foreachBatch(state.ingest_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    if storage.exists(spark, state.versions.path):
+        state.sum_up_if_grown()
     return state

@@ -77,6 +77,47 @@ def test_rows_sent_again_change_nothing(spark, sf001, tmp_path):
     assert state.customer_sums.read().where("batch = 1").isEmpty()
 
 
+def test_summing_up_stopped_after_any_write_loses_nothing(spark, sf001, tmp_path, monkeypatch):
+    raw = jobs.raw_payments(spark, sf001)
+    parts = [spark.read.parquet(p) for p in land(spark, raw, str(tmp_path / "staged"), 3)]
+    root = str(tmp_path / "state")
+    state = pay_stream.PaymentState(spark, root, buckets=5)
+    state.ingest_batch(parts[0], 0)
+    state.sum_up()
+    state.ingest_batch(parts[1], 1)
+    write = BatchTable.write
+
+    def stopped(table, rows, batch_id):
+        if table.path.endswith("customer_values"):
+            raise InterruptedError
+        write(table, rows, batch_id)
+
+    monkeypatch.setattr(BatchTable, "write", stopped)
+    with pytest.raises(InterruptedError):
+        state.sum_up()
+    monkeypatch.setattr(BatchTable, "write", write)
+    state = pay_stream.PaymentState(spark, root, buckets=5)
+    assert state.generation == 0
+    state.ingest_batch(parts[2], 2)
+    assert_equals_batch(state, raw)
+    state.sum_up()
+    assert state.generation == 2 and pay_stream.PaymentState(spark, root).generation == 2
+    for name, key in (("clean", "TransactionId"), ("quarantine", "TransactionId"), ("customers", "CustomerId")):
+        assert spark.read.parquet(f"{root}/through=2/{name}").select(key).distinct().count() == spark.read.parquet(f"{root}/through=2/{name}").count() > 0
+    assert_equals_batch(state, raw)
+
+
+def test_a_moved_payment_counts_on_one_day(spark, sf001, tmp_path):
+    first = jobs.raw_payments(spark, sf001).where("Amount > 0 and CustomerId is not null and TransactionStartTime like '2024-11-0%'").limit(1).withColumn(
+        "loaded_at", F.lit("2024-11-10").cast("timestamp_ntz")).checkpoint()
+    moved = first.withColumn("TransactionStartTime", F.lit("2024-11-28T10:00:00Z")).withColumn("loaded_at", F.lit("2024-11-29").cast("timestamp_ntz"))
+    state = pay_stream.PaymentState(spark, str(tmp_path))
+    state.ingest_batch(first, 0)
+    state.ingest_batch(moved, 1)
+    assert [str(r.day) for r in state.daily_spend().collect()] == ["2024-11-28"]
+    assert_equals_batch(state, first.unionByName(moved))
+
+
 def test_stream_with_restart_equals_batch(spark, sf001):
     raw = jobs.raw_payments(spark, sf001)
     base = tempfile.mkdtemp(prefix="scorecraft-stream-")
