@@ -448,6 +448,11 @@ def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.score_stability(score_customers(spark, data_dir), score_requests_batch(spark, data_dir))
 
 
+def feature_drift(spark: SparkSession, data_dir: str, later: DataFrame | None = None) -> DataFrame:
+    """How far the inputs of ``later`` (by default those of the stored requests) are from the training customers'."""
+    return monitoring.feature_drift(customer_features(spark, data_dir), request_features(spark, data_dir) if later is None else later)
+
+
 # ---------------------------------------------------------------- streams
 
 def payment_stream_state(spark: SparkSession, data_dir: str) -> pay_stream.PaymentState:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorecraft.columns import EVENT_TIME, KEY
+from scorecraft.columns import EVENT_TIME, KEY, MODEL_INPUTS, NUMERIC_INPUTS
 from scorecraft.functions import parse_event_time
+from scorecraft.operators.preprocess import conform_features
+from scorecraft.operators.quantiles import exact_medians
 from scorecraft.sources import ingest
 from scorecraft.sources.schemas import PAYMENTS_SCHEMA
 
@@ -117,3 +120,36 @@ def score_stability(training: DataFrame, later: DataFrame) -> DataFrame:
     table = table.withColumn("share_training", share("n_training")).withColumn("share_later", share("n_later"))
     part = (F.col("share_later") - F.col("share_training")) * F.ln(F.col("share_later") / F.col("share_training"))
     return table.withColumn("psi_part", part).withColumn("psi", F.sum("psi_part").over(every))
+
+
+def feature_drift(training: DataFrame, later: DataFrame) -> DataFrame:
+    """Mean, median and missing share of every model input in two feature tables, and the changes.
+
+    Means and medians cover the non-null values; text inputs have neither. An input that a
+    table lacks takes the neutral value that models see. A table without rows gives nulls.
+    Both tables share the passes that the exact medians need.
+    """
+    tables = {"training": training, "later": later}
+    sides = [conform_features(t, keep=()).select(*[F.col(c).alias(f"{c}_{name}") for c in MODEL_INPUTS], F.lit(name).alias("side")) for name, t in tables.items()]
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True).persist()
+    try:
+        columns = [f"{c}_{name}" for c in NUMERIC_INPUTS for name in tables]
+        medians = dict(zip(columns, exact_medians(both, columns)))
+        sums = both.agg(*[F.count_if(F.col("side") == name).alias(name) for name in tables],
+                        *[F.count(f"{c}_{name}").alias(f"n_{c}_{name}") for c in MODEL_INPUTS for name in tables],
+                        *[F.avg(c).alias(f"mean_{c}") for c in columns]).first().asDict()
+    finally:
+        both.unpersist()
+
+    def row(feature: str) -> list:
+        values = []
+        for measure in (lambda c, name: sums.get(f"mean_{c}"), lambda c, name: medians.get(c),
+                        lambda c, name: 1 - sums[f"n_{c}"] / sums[name] if sums[name] else None):
+            before, after = (measure(f"{feature}_{name}", name) for name in tables)
+            # Sums depend on the order of their rows in the last digits; that is no change.
+            same = before is not None and after is not None and math.isclose(before, after, rel_tol=1e-12)
+            values += [before, after, 0.0 if same else None if before is None or after is None else after - before]
+        return [feature, *values]
+
+    names = [f"{m}_{part}" for m in ("mean", "median", "missing") for part in ("training", "later", "change")]
+    return training.sparkSession.createDataFrame([row(c) for c in MODEL_INPUTS], f"feature string, {', '.join(f'{n} double' for n in names)}")

@@ -196,7 +196,7 @@ def correlation_matrix(df: DataFrame, columns=("Amount", "Value")) -> DataFrame:
 def amount_outliers(df: DataFrame, column: str = "Amount") -> DataFrame:
     """Box-plot summary: exact interpolated quartiles, 1.5 IQR fences, whiskers, outliers.
 
-    The quartiles come from the bracketed exact quantiles (three small jobs); fences,
+    The quartiles are found by narrowing brackets (see ``quantiles``); fences,
     whiskers and outlier counts are then one aggregate with the quartiles as literals.
     """
     x = _amounts(df, column)
