@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+from numpy.polynomial.hermite_e import herme2poly
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,26 +113,42 @@ def amount_histogram(df: DataFrame, column: str = "Amount", bins: int = 100) ->
     )
 
 
+#: Terms of the series that stands for the amounts of one cell. The rest is below 1e-16 of a row.
+DENSITY_TERMS = 16
+
+
 def amount_density(df: DataFrame, column: str = "Amount", points: int = 200,
                    bins: int = 100) -> DataFrame:
     """Gaussian kernel density on a fixed grid, scaled to histogram counts.
 
-    Bandwidth ``s * n^(-1/5)``. Amounts are first reduced to (distinct value, count), so
-    the kernel sum runs over distinct amounts times grid points, not rows times points;
-    the grid is a broadcast table of ``points`` rows.
+    Bandwidth ``s * n^(-1/5)``. Amounts are added up in cells half a bandwidth wide. With t
+    and u the distances of an amount and a grid point from the middle of a cell, in
+    bandwidths, the kernel is ``exp(-u^2 / 2) * sum_k He_k(u) t^k / k!`` (Hermite polynomials).
+    So the sums of the powers of t serve all grid points, and the cost does not depend on how
+    many distinct amounts there are.
     """
     spark = df.sparkSession
     x = _amounts(df, column)
     stats = x.agg(F.min("x").alias("lo"), F.max("x").alias("hi"),
                   F.stddev_samp("x").alias("s"), F.count(F.lit(1)).alias("n"))
-    values = x.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
+    h = F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
+    place = F.try_divide(2 * (F.col("x") - F.col("lo")), h)
+    placed = x.crossJoin(F.broadcast(stats)).select(F.floor(place).alias("cell"), ((place - F.floor(place) - 0.5) / 2).alias("t"))
+    powers = [F.sum(F.pow("t", F.lit(k))) for k in range(DENSITY_TERMS)]
+    # The series of a cell as a polynomial in u.
+    hermite = [herme2poly([0] * k + [1]) for k in range(DENSITY_TERMS)]
+    coefficients = [sum((powers[k] * (float(hermite[k][j]) / math.factorial(k)) for k in range(j, DENSITY_TERMS, 2)), F.lit(0.0)) for j in range(DENSITY_TERMS)]
+    cells = placed.where("cell is not null").groupBy("cell").agg(F.array(*coefficients).alias("series"))
     grid = spark.range(points).select(F.col("id").cast("int").alias("k")).crossJoin(
         F.broadcast(stats)).withColumn(
         "xk", F.col("lo") + F.col("k") * (F.col("hi") - F.col("lo")) / F.lit(float(points - 1)))
-    h = F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
-    z = F.try_divide(F.col("xk") - F.col("x"), h)
-    kern = F.col("c") * F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
-    sums = values.crossJoin(F.broadcast(grid)).groupBy("k").agg(F.sum(kern).alias("ksum"))
+    u = F.try_divide(F.col("xk") - F.col("lo"), h) - (F.col("cell") + 0.5) / 2
+    met = cells.crossJoin(F.broadcast(grid)).select("k", "series", u.alias("u"))
+    value = F.lit(0.0)
+    for j in reversed(range(DENSITY_TERMS)):
+        value = value * F.col("u") + F.col("series")[j]
+    kernel = value * F.exp(-0.5 * F.col("u") * F.col("u")) / F.lit(math.sqrt(2 * math.pi))
+    sums = met.groupBy("k").agg(F.sum(kernel).alias("ksum"))
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     usable = (F.col("n") >= 2) & (F.col("s") > 0)
     out = grid.join(sums, "k", "left")

@@ -30,11 +30,11 @@ from scorecraft import storage
 from scorecraft.columns import EVENT_TIME, FEATURE_COLUMNS, KEY
 from scorecraft.functions import elapsed_days
 from scorecraft.operators import customer as cust
+from scorecraft.operators import customer_state as cstate
 from scorecraft.operators.monitoring import arrived_in_time
 from scorecraft.sources import ingest
 from scorecraft.sources.batches import BatchTable, latest_generation, publish_generation
 from scorecraft.sources.schemas import PAYMENTS_SCHEMA
-from scorecraft.streaming import customer_state as cstate
 
 DAILY_TOTALS = ["n", "debit_total", "credit_total"]
 

@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from scorecraft import jobs
@@ -100,3 +101,12 @@ def test_duplicates_treat_nan_and_null_as_equal(spark):
     assert set(got) == {"T1", "T2"}
     assert got["T1"].n_versions == 1 and not got["T1"].conflicting
     assert got["T2"].n_versions == 2 and got["T2"].conflicting and got["T2"].n_rows == 2
+
+
+def test_density_of_distinct_amounts_equals_the_direct_sum(spark):
+    rng = np.random.default_rng(9)
+    x = np.concatenate([rng.normal(0, 1, 3000), rng.normal(40, 0.1, 300), [-300.0, 900.0]])
+    rows = profiling.amount_density(spark.createDataFrame([(float(v),) for v in x], "Amount double")).orderBy("k").collect()
+    h = x.std(ddof=1) * len(x) ** -0.2
+    direct = np.array([np.exp(-0.5 * ((r.x - x) / h) ** 2).sum() for r in rows]) / math.sqrt(2 * math.pi) * np.ptp(x) / 100 / h
+    assert np.allclose([r.density for r in rows], direct, rtol=1e-9, atol=1e-9)
