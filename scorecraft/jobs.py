@@ -18,7 +18,7 @@ from scorecraft import storage
 from scorecraft.columns import KEY, LABEL, MODEL_INPUTS
 from scorecraft.operators import customer as cust
 from scorecraft.operators import labels as lab
-from scorecraft.operators import explain, loans, metrics, models, monitoring, profiling, scorecard, selection
+from scorecraft.operators import credit_policy, explain, loans, metrics, models, monitoring, profiling, scorecard, selection
 from scorecraft.operators.split import stratified_folds
 from scorecraft.operators.preprocess import CustomerEncoder, CustomerEncoderModel, conform_features
 from scorecraft.plans import scoring, training
@@ -28,6 +28,9 @@ from scorecraft.sources import accounts, ingest, readers
 from scorecraft.sources import requests as req
 
 
+LOAN_TABLES = ("payments", "loans", "repayments")
+
+
 def _table(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -368,7 +371,7 @@ def loan_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_default_model(spark: SparkSession, data_dir: str, features: Sequence[str] = MODEL_INPUTS, labels: DataFrame | None = None) -> DataFrame:
     """Train on observed loan defaults, with what was known of the borrower before each loan."""
-    out = storage.dataset_dir(spark, data_dir, "default_models", tables=("payments", "loans", "repayments"))
+    out = storage.dataset_dir(spark, data_dir, "default_models", tables=LOAN_TABLES)
     return training.train_default_model(spark, loan_training_set(spark, data_dir), out, run_log_path(spark, data_dir, "default"), features, labels)
 
 
@@ -382,13 +385,48 @@ def proxy_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay and store the decision on every past loan; sum up what each risk band repaid."""
-    model, out = selected_model(spark, data_dir), storage.dataset_dir(spark, data_dir, "decisions", "loans", tables=("payments", "loans", "repayments"))
+    model, out = selected_model(spark, data_dir), storage.dataset_dir(spark, data_dir, "decisions", "loans", tables=LOAN_TABLES)
     outcomes = loan_outcomes(spark, data_dir)
     decided = loans.replayed_decisions(model, loans.loan_training_set(clean(spark, data_dir), outcomes), outcomes)
     decided.write.mode("overwrite").parquet(out)
     return loans.decision_backtest(spark.read.parquet(out))
 
 
+def scored_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past loan with its outcome and ``p``, the default probability from other customers' loans. Stored."""
+    log = run_log_path(spark, data_dir, "default")
+    out = storage.dataset_dir(spark, data_dir, "default_models", tables=LOAN_TABLES)
+    if training.selected_path(spark, log, out) is None:
+        train_default_model(spark, data_dir)
+    kept = training.selected_path(spark, log, out)
+    run_id, name = kept.split("/")[-2:]
+    path = storage.dataset_dir(spark, data_dir, "default_probabilities", f"{run_id}-{name}", tables=LOAN_TABLES)
+    if not storage.finished(spark, path):
+        p = training.cross_fitted(loan_training_set(spark, data_dir), PipelineModel.load(kept), name)
+        loan_outcomes(spark, data_dir).join(p, "LoanId").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def approval_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return credit_policy.approval_cutoffs(scored_loans(spark, data_dir))
+
+
+def score_swap_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return credit_policy.score_swap_set(scored_loans(spark, data_dir), raw_accounts(spark, data_dir))
+
+
+def portfolio_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    storage.ensure_utc(spark)
+    return credit_policy.portfolio_at_risk(readers.read_loans(spark, _table(data_dir, "loans")), readers.read_repayments(spark, _table(data_dir, "repayments")))
+
+
+def band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate every customer at each month start, store the ratings, and count the moves between bands."""
+    path = storage.dataset_dir(spark, data_dir, "ratings")
+    credit_policy.ratings(selected_model(spark, data_dir), clean(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return credit_policy.band_migration(spark.read.parquet(path))
+
+
 # ---------------------------------------------------------------- scoring
 
 def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
@@ -185,6 +186,26 @@ def train_default_model(spark: SparkSession, table: DataFrame, out: str, run_log
     return spark.createDataFrame(rows, f"model string, n_features int, n_train long, n_test long, n_test_defaulted long, {', '.join(f'{m} double' for m in names)}, selected boolean")
 
 
+def cross_fitted(table: DataFrame, kept: PipelineModel, name: str, label: str = "defaulted", groups: int = 5, seed: int = 42) -> DataFrame:
+    """LoanId and ``p``, its default probability from fits on other customers' loans only.
+
+    Borrowers are dealt into ``groups``. For each, candidate ``name`` is fitted anew on the
+    others, with the features of the ``kept`` model and preprocessing of its own.
+    """
+    dealt = table.withColumn("group", F.pmod(F.xxhash64(KEY), F.lit(groups))).checkpoint(eager=True)
+    encoder = CustomerEncoder(numericCols=kept.stages[0].numeric, categoricalCols=kept.stages[0].categorical)
+
+    def scores(group: int) -> DataFrame:
+        train = dealt.where(F.col("group") != group)
+        fitted = encoder.fit(train)
+        classifier, _ = fit_candidate(name, fitted, train, seed, label)
+        return models.predict(PipelineModel(stages=[fitted, classifier]), dealt.where(F.col("group") == group), "LoanId").select("LoanId", F.col("probability").alias("p"))
+
+    present = sorted(r.group for r in dealt.select("group").distinct().collect())
+    with ThreadPoolExecutor(max_workers=groups) as pool:
+        return reduce(DataFrame.unionByName, pool.map(scores, present))
+
+
 def selected_path(spark: SparkSession, run_log: str, under: str = "") -> str | None:
     """Where the model lies that the latest run kept; only runs that stored their models ``under`` a folder count."""
     if not storage.finished(spark, run_log):
