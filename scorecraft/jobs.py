@@ -19,6 +19,7 @@ from scorecraft.columns import KEY, LABEL, MODEL_INPUTS
 from scorecraft.operators import customer as cust
 from scorecraft.operators import labels as lab
 from scorecraft.operators import credit_policy, explain, loans, metrics, models, monitoring, profiling, scorecard, selection
+from scorecraft.operators import woe_scorecard as scorecard_points
 from scorecraft.operators.split import stratified_folds
 from scorecraft.operators.preprocess import CustomerEncoder, CustomerEncoderModel, conform_features
 from scorecraft.plans import scoring, training
@@ -407,6 +408,15 @@ def scored_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def woe_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store the points table, with the ROC AUC of a trial fit on loans kept out of it."""
+    table = loan_training_set(spark, data_dir).checkpoint(eager=True)
+    out = storage.dataset_dir(spark, data_dir, "scorecard", tables=LOAN_TABLES)
+    spark.createDataFrame([(scorecard_points.held_out_auc(table),)], "held_out_auc double").write.mode("overwrite").parquet(f"{out}/quality")
+    scorecard_points.fit_scorecard(table).coalesce(1).write.mode("overwrite").parquet(f"{out}/points")
+    return spark.read.parquet(f"{out}/points")
+
+
 def approval_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return credit_policy.approval_cutoffs(scored_loans(spark, data_dir))
 
@@ -531,6 +541,23 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- explanations
 
+def refusal_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What counted against every applicant whom the stored requests' scoring refused as high risk."""
+    model = selected_model(spark, data_dir)
+    refused = score_requests_batch(spark, data_dir).where("risk_category = 'High'").select("request_id", F.col("customer_id").alias(KEY))
+    inputs = request_features(spark, data_dir).join(refused, ["request_id", KEY]).withColumn("application", F.to_json(F.struct("request_id", KEY))).checkpoint(eager=True)
+    encoder, classifier = model.stages
+    names = encoder.feature_names()
+    encoded = encoder.transform(inputs).select("application", "features")
+    if isinstance(classifier, models.LogisticRegressionModel):
+        split = training.split_customers(prepared_customers(spark, data_dir))
+        parts = explain.explain_linear(classifier, encoded, encoder.transform(split.where("not is_test")).select("features"), names, "application")
+    else:
+        parts = explain.explain_trees(spark, classifier, encoded, names, storage.growing_dir(spark, data_dir, "explain", "requests"), "application")
+    return explain.reasons_against(parts, inputs, "application").join(inputs.select("application", "request_id", F.col(KEY).alias("customer_id")), "application").select(
+        "request_id", "customer_id", "reason_rank", "feature", "value", "text_value", "contribution")
+
+
 def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic candidate's weights on the design-matrix inputs, ranked by size."""
     model, _ = _fit_single(spark, data_dir, "logistic_regression")
