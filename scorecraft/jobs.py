@@ -376,6 +376,11 @@ def train_default_model(spark: SparkSession, data_dir: str, features: Sequence[s
     return training.train_default_model(spark, loan_training_set(spark, data_dir), out, run_log_path(spark, data_dir, "default"), features, labels)
 
 
+def retrain_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = storage.dataset_dir(spark, data_dir, "retrained", tables=LOAN_TABLES)
+    return training.retrain_default_model(spark, loan_training_set(spark, data_dir), out, storage.growing_dir(spark, data_dir, "run_log", "retrained"))
+
+
 def weight_of_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.weight_of_evidence(loan_training_set(spark, data_dir))
 

@@ -32,6 +32,7 @@ from scorecraft.operators import customer as cust
 from scorecraft.operators import labels as lab
 from scorecraft.operators import metrics, models
 from scorecraft.operators.preprocess import CustomerEncoder, CustomerEncoderModel
+from scorecraft.operators.ranks import with_total_before
 from scorecraft.operators.split import stratified_split
 from scorecraft.operators.transformers import CustomerFeatures
 from scorecraft.sources import ingest
@@ -186,6 +187,41 @@ def train_default_model(spark: SparkSession, table: DataFrame, out: str, run_log
     return spark.createDataFrame(rows, f"model string, n_features int, n_train long, n_test long, n_test_defaulted long, {', '.join(f'{m} double' for m in names)}, selected boolean")
 
 
+def retrain_default_model(spark: SparkSession, table: DataFrame, out: str, comparisons: str, label: str = "defaulted") -> DataFrame:
+    """Train on newer loans, and use the new model only if it does better on the newest.
+
+    Loans are ordered by issue. The model in use stands on the first six tenths, the new one on
+    the first eight; both are judged by the rest, which neither has seen. The comparison is
+    appended to the table ``comparisons``. Its latest row in use names the model to score with,
+    so the switch is a single write, and every replaced model can be restored.
+    """
+    order = table.withColumns({"all": F.lit(0), "one": F.lit(1)})
+    ranked = with_total_before(order, "all", ["issued_at", "LoanId"], "one").drop("all", "one").checkpoint(eager=True)
+    n = ranked.count()
+    judged = ranked.where(F.col("before") >= 8 * n // 10)
+    seen = judged.agg(F.count("*").alias("n"), F.coalesce(F.sum(label), F.lit(0)).alias("bad")).first()
+
+    def fitted(role: str, size: int) -> dict:
+        own = ranked.where(F.col("before") < size)
+        board = compare_candidates(own.drop("before"), CustomerEncoder(), f"{out}/{role}", f"{out}/run_log", key="LoanId", label=label)
+        kept = next(r for r in board if r["selected"])
+        auc = evaluate(PipelineModel.load(kept["model_path"]), judged, "LoanId", label)["roc_auc"]
+        return {"role": role, "model": kept["model"], "n_train": size, "trained_until": own.agg(F.max("issued_at")).first()[0],
+                "n_judged": seen.n, "n_judged_defaulted": int(seen.bad), "roc_auc": auc, "model_path": kept["model_path"], "run_id": kept["run_id"]}
+
+    current, new = fitted("current", 6 * n // 10), fitted("new", 8 * n // 10)
+    better = None not in (current["roc_auc"], new["roc_auc"]) and new["roc_auc"] > current["roc_auc"]
+    columns = "role string, model string, n_train long, trained_until timestamp_ntz, n_judged long, n_judged_defaulted long, roc_auc double, model_path string, run_id string, in_use boolean"
+    rows = spark.createDataFrame([(*current.values(), not better), (*new.values(), better)], columns)
+    rows.coalesce(1).write.mode("append").parquet(comparisons)
+    return rows.drop("model_path", "run_id")
+
+
+def model_in_use(spark: SparkSession, comparisons: str) -> PipelineModel:
+    """The model that the latest comparison left in use."""
+    return PipelineModel.load(spark.read.parquet(comparisons).where("in_use").orderBy(F.desc("run_id")).first().model_path)
+
+
 def cross_fitted(table: DataFrame, kept: PipelineModel, name: str, label: str = "defaulted", groups: int = 5, seed: int = 42) -> DataFrame:
     """LoanId and ``p``, its default probability from fits on other customers' loans only.
 

@@ -108,3 +108,19 @@ def test_unknown_features_are_errors(spark, loan_rows):
         training.train_default_model(spark, loan_rows, "", "", ["Recency", "shoe_size"])
     with pytest.raises(ValueError, match="at least one"):
         training.train_default_model(spark, loan_rows, "", "", [])
+
+
+@pytest.mark.parametrize("turned", [False, True])
+def test_the_better_model_is_used(spark, loan_rows, tmp_path, turned):
+    """Half-way, the sign of risk turns around; only the newer loans show it."""
+    number = F.substring("LoanId", 2, 9).cast("int")
+    risky = F.col("Monetary") > 50
+    table = loan_rows.withColumn("issued_at", F.lit("2025-01-01").cast("timestamp_ntz") + F.make_dt_interval(days=number)).withColumn(
+        "defaulted", (F.when(number >= 150, ~risky).otherwise(risky) if turned else risky).cast("int"))
+    rows = {r.role: r for r in training.retrain_default_model(spark, table, f"{tmp_path}/m", f"{tmp_path}/log").collect()}
+    assert [(rows[r].n_train, rows[r].n_judged, str(rows[r].trained_until.date())) for r in ("current", "new")] == [(180, 60, "2025-06-29"), (240, 60, "2025-08-28")]
+    assert sum(r.in_use for r in rows.values()) == 1 and rows["new"].in_use == (rows["new"].roc_auc > rows["current"].roc_auc)
+    model = training.model_in_use(spark, f"{tmp_path}/log")
+    used = next(r for r in rows.values() if r.in_use)
+    newest = table.where(number >= 240)
+    assert training.evaluate(model, newest, "LoanId", "defaulted")["roc_auc"] == pytest.approx(used.roc_auc)
