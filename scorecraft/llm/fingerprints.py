@@ -4,15 +4,21 @@ A fingerprint is an invertible Bloom lookup table of the document's paragraph di
 each digest is added to one cell in each of three subtables, and a cell keeps a count, the
 exclusive or of its digests and that of their checksums. Subtracting the tables of two
 versions cancels all paragraphs they share. What is left is peeled: a cell with a single
-digest gives it away, and removing it from its other cells uncovers more. If cells remain
-that cannot be peeled, the comparison is repeated with larger tables.
+digest gives it away, and removing it from its other cells uncovers more.
 
-Everything is DataFrame operations; the cells of one document stay on one executor, so
-peeling needs no shuffle.
+If cells remain that cannot be peeled, the comparison is repeated with a larger table: many
+of the first size, each for the digests whose checksums start with the same bits. Those that
+fail are split in eight and tried again.
+
+Everything is DataFrame functions on arrays within the document's row. No cell is ever a row
+of its own, so neither digests nor cells are shuffled or written.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,89 +28,134 @@ from scorecraft.llm.staging import staged
 #: the next word that does not end in a, e, o or s. Such ends depend on the words alone, so they are
 #: found again after an edit. Text without any is cut after 200 more characters.
 PARAGRAPH = r"[^\n]{1,30}(?:(?<![.!?])(?!(?<=[^ \t\naeos])[ \t])[^\n]){0,200}[.!? \t\n]*|\n+"
+#: Digests with signs, and the same with checksums and cells.
+DIGESTS = "array<struct<digest:bigint,sign:int>>"
+SIGNED = "array<struct<sum:bigint,digest:bigint,sign:int,cells:int>>"
 SUBTABLES = 3
-#: Cells of each subtable in the fingerprint that is returned.
+#: Cells of each subtable, a power of two.
 SMALL = 4
-#: Passes over all subtables before a comparison counts as failed.
-PASSES = 4
+#: Each new attempt tells the parts of a table apart by so many more bits.
+BITS = 3
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _runs(values: Column, key: Callable[[Column], Column]) -> Column:
+    """A sorted array cut into arrays of neighbours with equal keys."""
+    starts = F.filter(F.transform(values, lambda x, i: F.when((i == 0) | (key(x) != key(F.get(values, i - 1))), i)), lambda i: i.isNotNull())
+    return _named(starts, lambda at: F.transform(at, lambda i, k: F.slice(values, i + 1, F.coalesce(F.get(at, k + 1), F.size(values)) - i)))
 
 
 def paragraph_digests(text: Column) -> Column:
     """Digests of all paragraphs, each hashed with its number among equal ones."""
-    named = lambda value, use: F.transform(F.array(value), use)[0]  # evaluates the value once
-    starts = lambda s: F.filter(F.transform(s, lambda x, i: F.when((i == 0) | (x != F.get(s, i - 1)), i)), lambda i: i.isNotNull())
-    numbered = lambda s, at: F.flatten(F.transform(at, lambda i, k: F.transform(
-        F.sequence(F.lit(1), F.coalesce(F.get(at, k + 1), F.size(s)) - i), lambda nth: F.xxhash64(F.get(s, i), nth))))
-    hashes = F.array_sort(F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda p: F.xxhash64(p)))
-    return named(hashes, lambda s: named(starts(s), lambda at: numbered(s, at)))
+    hashes = F.sort_array(F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda p: F.xxhash64(p)))
+    return F.array_distinct(F.flatten(_named(hashes, lambda s: F.transform(
+        _runs(s, lambda x: x), lambda run: F.transform(run, lambda x, i: F.xxhash64(x, i + 1))))))
 
 
-def cell_of(digest: Column, subtable: Column, cells: Column) -> Column:
-    return F.pmod(F.xxhash64(digest, subtable), cells)
+def _cells_of(digest: Column) -> Column:
+    """The cells that a digest belongs to, one of each subtable, as bits of a number."""
+    bits = [F.call_function("shiftleft", F.lit(1 << k * SMALL), F.shiftright(digest, 8 * k).bitwiseAND(F.lit(SMALL - 1).cast("long")).cast("int"))
+            for k in range(SUBTABLES)]
+    return reduce(Column.bitwiseOR, bits)
 
 
-def fingerprint(digests: Column) -> Column:
-    """The table at its smallest size as text: count, exclusive or of the digests and of their checksums of every cell, in hex.
+def signed(digests: Column, sign: int) -> Column:
+    """Digests with their checksums, a sign and their cells."""
+    return F.transform(digests, lambda d: F.struct(F.xxhash64(d).alias("sum"), d.alias("digest"), F.lit(sign).alias("sign"), _cells_of(d).alias("cells")))
 
-    With the checksums, two stored tables can be subtracted and peeled.
-    """
-    xor = lambda values: F.lpad(F.hex(F.aggregate(values, F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d))), 16, "0")
 
-    def cell(i: Column) -> Column:
-        own = F.filter(digests, lambda d: cell_of(d, F.floor(i / SMALL).cast("int"), F.lit(SMALL)) == i % SMALL)
-        return F.concat(F.lpad(F.hex(F.size(own)), 8, "0"), xor(own), xor(F.transform(own, lambda d: F.xxhash64(d))))
+def _cell(n: Column, digests: Column, sums: Column) -> Column:
+    return F.struct(n.cast("int").alias("n"), digests.cast("long").alias("digests"), sums.cast("long").alias("sums"))
+
+
+def _sum(signed_digests: Column, cell: Column | None = None) -> Column:
+    """The cell that holds all the digests, or those with the given bit."""
+    def add(c: Column, d: Column) -> Column:
+        more = _cell(c["n"] + d["sign"], c["digests"].bitwiseXOR(d["digest"]), c["sums"].bitwiseXOR(d["sum"]))
+        return more if cell is None else F.when(d["cells"].bitwiseAND(cell) == 0, c).otherwise(more)
+
+    return F.aggregate(signed_digests, _cell(F.lit(0), F.lit(0), F.lit(0)), add)
+
+
+def table(signed_digests: Column) -> Column:
+    """The lookup table of signed digests: count, digests and checksums of every cell."""
+    cells = F.array(*[F.lit(1 << cell) for cell in range(SUBTABLES * SMALL)])
+    return _named(signed_digests, lambda held: F.transform(cells, lambda cell: _sum(held, cell)))
+
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(SUBTABLES * SMALL - 1)), cell), "")
+def _subtracted(a: Column, b: Column) -> Column:
+    return F.zip_with(a, b, lambda x, y: _cell(x["n"] - y["n"], x["digests"].bitwiseXOR(y["digests"]), x["sums"].bitwiseXOR(y["sums"])))
 
 
-def _peeled(cells: DataFrame, subtable: int) -> DataFrame:
-    """Take the single digests out of one subtable, and out of their cells in the others.
+def _empty(cell: Column) -> Column:
+    return (cell["n"] == 0) & (cell["digests"] == 0) & (cell["sums"] == 0)
 
-    A digest has one cell in a subtable, so none is taken twice. Subtable -1 keeps them, each in a cell of its own.
+
+def _single(cell: Column) -> Column:
+    return (F.abs(cell["n"]) == 1) & (cell["sums"] == F.xxhash64(cell["digests"]))
+
+
+def _taken(cell: Column) -> Column:
+    return F.array(F.struct(cell["digests"].alias("digest"), cell["n"].alias("sign")))
+
+
+def _peeled(cells: Column) -> Column:
+    """The digests of a table with their signs, or null if some cells cannot be peeled.
+
+    Every digest that is taken empties a cell for good, so there are no more steps than cells.
     """
-    single = (F.col("subtable") == subtable) & (F.abs("n") == 1) & (F.col("sums") == F.xxhash64("digests"))
-    others = [F.struct(F.lit(k).alias("subtable"), cell_of(F.col("digests"), F.lit(k), F.col("cells")).alias("cell"),
-                       (-F.col("n")).alias("n"), F.col("digests"), F.col("sums")) for k in range(SUBTABLES) if k != subtable]
-    found = F.struct(F.lit(-1).alias("subtable"), F.col("digests").alias("cell"), F.col("n"), F.col("digests"), F.col("sums"))
-    kept = F.array(F.struct("subtable", "cell", "n", "digests", "sums"))
-    return _summed(cells.select("doc_id", "pair", "cells", F.inline(F.when(single, F.array(*others, found)).otherwise(kept))))
+    def step(state: Column, _: Column) -> Column:
+        return F.when(state["ended"], state).otherwise(_named(F.get(F.filter(state["cells"], _single), F.lit(0)), lambda one: F.when(
+            one.isNull(), F.struct(state["cells"].alias("cells"), state["found"].alias("found"), F.lit(True).alias("ended"))).otherwise(F.struct(
+                _named(_cells_of(one["digests"]), lambda own: F.transform(state["cells"], lambda c, i: F.when(F.getbit(own, i) == 0, c).otherwise(_cell(
+                    c["n"] - one["n"], c["digests"].bitwiseXOR(one["digests"]), c["sums"].bitwiseXOR(one["sums"]))))).alias("cells"),
+                F.concat(state["found"], _taken(one)).alias("found"), F.lit(False).alias("ended")))))
 
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SUBTABLES * SMALL)),
+                       F.struct(cells.alias("cells"), F.array().cast(DIGESTS).alias("found"), F.lit(False).alias("ended")), step,
+                       lambda state: F.when(F.forall(state["cells"], _empty), state["found"]))
 
-def _summed(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("doc_id", "pair", "cells", "subtable", "cell").agg(
-        F.sum("n").alias("n"), F.bit_xor("digests").alias("digests"), F.bit_xor("sums").alias("sums")).where("n <> 0 or digests <> 0 or sums <> 0")
 
+def differing_digests(a: Column, b: Column, table_a: Column, table_b: Column) -> Column:
+    """The digests that only one of two versions has, with sign 1 if that is a and -1 if it is b.
 
-def differing_digests(versions: DataFrame, size: float = 2.0) -> DataFrame:
-    """Digests in which pairs of versions differ: doc_id, pair, their number ``differing``, and ``peeled``.
+    The given tables of the versions are subtracted first. Larger ones follow where that
+    fails, at first with two to four parts for every digest.
+    """
+    none = F.array().cast(DIGESTS)
 
-    ``peeled`` has every such digest with its sign: 1 if only a has it, -1 if only b has it.
+    def compare(run: Column) -> Column:
+        # The sum of a part tells whether it has no digest left or one; only others need their cells.
+        return _named(_sum(run), lambda all_: F.when(_empty(all_), none).when(_single(all_), _taken(all_)).otherwise(_peeled(table(run))))
 
-    ``versions`` has doc_id, pair and the digest arrays a and b. Tables have ``size`` cells
-    for every digest, and four times as many on each new attempt.
+    def enlarge(state: Column, attempt: Column) -> Column:
+        part = lambda d: F.call_function("shiftrightunsigned", d["sum"], F.greatest(F.lit(0), 64 - state["bits"]))
+        tried = F.transform(_runs(state["left"], part), lambda run: _named(compare(run), lambda found: F.struct(
+            F.coalesce(found, none).alias("found"), F.when(found.isNull(), run).otherwise(F.array().cast(SIGNED)).alias("left"))))
+        return F.when(F.size(state["left"]) == 0, state).otherwise(_named(tried, lambda t: F.struct(
+            (state["bits"] + BITS).alias("bits"), F.concat(state["found"], F.flatten(t["found"])).alias("found"), F.flatten(t["left"]).alias("left"))))
+
+    def larger(left: Column) -> Column:
+        bits = F.greatest(F.lit(1), F.ceil(F.log2(F.size(left))) + 1).cast("int")
+        return F.aggregate(
+            F.sequence(F.lit(0), F.lit(64 // BITS)), F.struct(bits.alias("bits"), none.alias("found"), left.alias("left")), enlarge,
+            lambda state: F.when(F.size(state["left"]) == 0, state["found"]).otherwise(F.raise_error(F.lit("two paragraphs have the same checksum"))))
+
+    every = F.sort_array(F.concat(signed(a, 1), signed(b, -1)))
+    return F.sort_array(F.coalesce(_peeled(_subtracted(table_a, table_b)), _named(every, larger)))
+
+
+def fingerprint(cells: Column) -> Column:
+    """A table as text: count, digests and checksums of every cell in hex.
+
+    With the checksums, two stored tables can be subtracted and peeled.
     """
-    found, left = None, versions
-    # A few bytes of digests become many cells, so partitions must not be merged by their size in bytes.
-    parts = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    while True:
-        cells = F.greatest(F.lit(16), F.ceil((F.size("a") + F.size("b")) * size / SUBTABLES)).cast("int")
-        signed = lambda side, n: F.transform(side, lambda d: F.struct(d.alias("digests"), F.lit(n).cast("long").alias("n")))
-        table = (left.repartition(parts, "doc_id").select("doc_id", "pair", cells.alias("cells"), F.inline(F.concat(signed("a", 1), signed("b", -1))))
-                 .withColumn("subtable", F.explode(F.array(*map(F.lit, range(SUBTABLES)))))
-                 .withColumn("cell", cell_of(F.col("digests"), F.col("subtable"), F.col("cells"))).withColumn("sums", F.xxhash64("digests")))
-        table = _summed(table)
-        for _ in range(PASSES):
-            for subtable in range(SUBTABLES):
-                table = _peeled(table, subtable)
-        done = staged(table.groupBy("doc_id", "pair").agg(
-            F.array_sort(F.collect_list(F.when(F.col("subtable") < 0, F.struct(F.col("digests").alias("digest"), F.col("n").cast("int").alias("sign"))))).alias("peeled"),
-            F.max("subtable").alias("stuck")), "peeled")
-        solved = done.where("stuck < 0").select("doc_id", "pair", F.size("peeled").cast("long").alias("differing"), "peeled")
-        found = solved if found is None else found.unionByName(solved)
-        stuck = done.where("stuck >= 0").select("doc_id", "pair")
-        if stuck.isEmpty():
-            return found
-        left, size = versions.join(stuck, ["doc_id", "pair"], "left_semi"), size * 4
+    wide = lambda value: F.lpad(F.hex(value), 16, "0")
+    return F.array_join(F.transform(cells, lambda c: F.concat(F.lpad(F.hex(c["n"]), 8, "0"), wide(c["digests"]), wide(c["sums"]))), "")
 
 
 def _next_ids(ids: DataFrame) -> DataFrame:
@@ -141,18 +192,14 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     n_chars = F.char_length("text")
     third = F.floor(n_chars / 3).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), n_chars - third), F.substr("start", F.lit(1), third))
-    versions = staged(texts.join(following, "doc_id").select("doc_id", n_chars.cast("long").alias("n_chars"), "text", edited.alias("edited"), "next_digests").select(
+    versions = texts.join(following, "doc_id").select("doc_id", n_chars.cast("long").alias("n_chars"), "text", edited.alias("edited"), "next_digests").select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), paragraph_digests(F.col("text")).alias("digests"),
-        paragraph_digests(F.col("edited")).alias("edited_digests"), "next_digests"), "versions")
-
-    pair = lambda k, b: F.struct(F.lit(k).alias("pair"), F.col("digests").alias("a"), F.col(b).alias("b"))
-    differing = differing_digests(versions.select("doc_id", F.inline(F.array(pair(0, "edited_digests"), pair(1, "next_digests")))))
-    counts = differing.groupBy("doc_id").agg(*[F.sum(F.when(F.col("pair") == k, F.col("differing"))).alias(f"d{k}") for k in (0, 1)],
-                                             *[F.first(F.when(F.col("pair") == k, F.col("peeled")), ignorenulls=True).alias(f"p{k}") for k in (0, 1)])
-    alike = lambda d, b: F.coalesce(1 - F.coalesce(d, F.lit(0)) / F.nullif(F.size("digests") + F.size(b), F.lit(0)), F.lit(1.0))
-    none = F.array().cast("array<struct<digest:bigint,sign:int>>")
-    return versions.join(counts, "doc_id", "left").select(
-        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("digests")).alias("fingerprint"),
-        fingerprint(F.col("edited_digests")).alias("edited_fingerprint"),
-        alike("d0", "edited_digests").alias("near_edited"), alike("d1", "next_digests").alias("near_next"),
-        F.coalesce("p0", none).alias("edited_difference"), F.coalesce("p1", none).alias("next_difference"))
+        paragraph_digests(F.col("edited")).alias("edited_digests"), "next_digests")
+    tables = versions.select("*", *[table(signed(F.col(d), 1)).alias(t) for d, t in (("digests", "own"), ("edited_digests", "edited"), ("next_digests", "next"))])
+    compared = tables.select("*", differing_digests(F.col("digests"), F.col("edited_digests"), F.col("own"), F.col("edited")).alias("edited_difference"),
+                             differing_digests(F.col("digests"), F.col("next_digests"), F.col("own"), F.col("next")).alias("next_difference"))
+    alike = lambda difference, b: F.coalesce(1 - F.size(difference) / F.nullif(F.size("digests") + F.size(b), F.lit(0)), F.lit(1.0))
+    return compared.select(
+        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"),
+        alike("edited_difference", "edited_digests").alias("near_edited"), alike("next_difference", "next_digests").alias("near_next"),
+        "edited_difference", "next_difference")

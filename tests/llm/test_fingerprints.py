@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from scorecraft.llm.fingerprints import PARAGRAPH, compare_versions, differing_digests
+from scorecraft.llm.fingerprints import PARAGRAPH, compare_versions, differing_digests, signed, table
 
 
 def test_equals_sets_of_paragraphs(corpus):
@@ -40,11 +40,11 @@ def test_long_lines_have_several_paragraphs_and_repeats_count(spark, prose):
 
 
 def test_small_tables_are_retried_larger(spark):
-    versions = spark.createDataFrame([(1, 0, list(range(300)), list(range(100, 350))), (2, 0, [], []), (3, 0, [5], [5])], "doc_id long, pair int, a array<long>, b array<long>")
-    rows = differing_digests(versions, size=0.2).collect()
-    found = {r.doc_id: r.differing for r in rows}
+    versions = spark.createDataFrame([(1, list(range(300)), list(range(100, 350))), (2, [], []), (3, [5], [5])], "doc_id long, a array<long>, b array<long>")
+    tables = [table(signed(F.col(side), 1)) for side in ("a", "b")]
+    rows = versions.select("doc_id", differing_digests(F.col("a"), F.col("b"), *tables).alias("peeled")).collect()
+    assert {r.doc_id: len(r.peeled) for r in rows} == {1: 150, 2: 0, 3: 0}
     assert {tuple(p) for r in rows for p in r.peeled} == {(d, 1) for d in range(100)} | {(d, -1) for d in range(300, 350)}
-    assert found == {1: 150} or found == {1: 150, 2: 0, 3: 0}
 
 
 def test_one_document_and_none(corpus):
