@@ -1,7 +1,7 @@
 """Byte-pair encoding and decoding of whole texts with a published byte-level vocabulary.
 
-Frequent words of a sample are counted in Spark, encoded once and compiled into a
-memory-mapped automaton (see ``lexicon``). Every other word is merged exactly, by the
+The whole words of the vocabulary are encoded once and compiled into a memory-mapped
+automaton (see ``lexicon``), the same for every table. Every other word is merged exactly, by the
 ranks of the vocabulary, so the ids never depend on what the lexicon holds.
 """
 
@@ -15,10 +15,10 @@ import shutil
 import struct
 import tempfile
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -43,10 +43,8 @@ _NEWER = "".join("-".join(chr(int(code, 16)) for code in codes.split("-")) for c
 #: The published split of texts into words for byte-level vocabularies.
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}--[NEWER]]+| ?[\p{N}--[NEWER]]+| ?[^\s[[\p{L}\p{N}]--[NEWER]]]+|\s+(?!\S)|\s+".replace("NEWER", _NEWER), regex.V1)
-#: Words that a worker counts or remembers at once.
+#: Words that a worker remembers at once.
 REMEMBERED = 1 << 18
-#: Texts in which the words of the lexicon are counted. Words that they lack are merged all the same.
-SAMPLE = 20_000
 
 
 class Vocabulary:
@@ -108,33 +106,10 @@ class Vocabulary:
         return struct.pack(f"<{len(kept)}I", *kept)
 
 
-def _counted(least: float):
-    """Words that make up a share of ``least`` of those a task has seen, with their counts.
-
-    A word with that share of the corpus has it in some task, so none is missed. Tasks
-    forget rare words now and then, which bounds their memory.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, total = Counter(), 0
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                words = SPLIT.findall(text or "")
-                counts.update(words)
-                total += len(words)
-            while len(counts) > 4 * REMEMBERED:
-                floor = sorted(counts.values())[len(counts) // 2]
-                counts = Counter({w: n for w, n in counts.items() if n > floor})
-        found = [(w, n) for w, n in counts.items() if n >= least * total and len(w) <= 64]
-        yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in found], pa.string()), pa.array([n for _, n in found], pa.int64())], ["word", "n"])
-
-    return run
-
-
-def frequent_words(docs: DataFrame, most: int, sample: int = SAMPLE) -> list[str]:
-    """The ``most`` most frequent words in a sample of about ``sample`` texts."""
-    sampled = docs.select("text").sample(min(1.0, sample / max(1, docs.count())), seed=1)
-    counts = sampled.mapInArrow(_counted(1 / (4 * most)), "word string, n long")
-    return [r.word for r in counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most).collect()]
+def whole_words(vocabulary: Vocabulary, most: int) -> list[str]:
+    """The first ``most`` tokens of the vocabulary that are words by themselves. Earlier tokens are more common."""
+    texts = (vocabulary.token_bytes[i].decode("utf-8", "ignore") for i in sorted(vocabulary.token_bytes))
+    return list(islice(dict.fromkeys(text for text in texts if SPLIT.findall(text) == [text]), most))
 
 
 def _sent(spark: SparkSession, vocabulary: Vocabulary, words: list[str]) -> str:
@@ -214,7 +189,7 @@ def encode(docs: DataFrame, tokenizer: str, lexicon_words: int = 50_000) -> Data
     spark = docs.sparkSession
     small_batches(spark)
     vocabulary = Vocabulary(tokenizer)
-    name = _sent(spark, vocabulary, frequent_words(docs, lexicon_words))
+    name = _sent(spark, vocabulary, whole_words(vocabulary, lexicon_words))
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from scorecraft.llm.lexicon import Lexicon, compile_lexicon
-from scorecraft.llm.tokens import SPLIT, Vocabulary, _Pieces, decode, encode
+from scorecraft.llm.tokens import SPLIT, Vocabulary, _Pieces, decode, encode, whole_words
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -26,6 +26,17 @@ def test_ids_and_round_trip(spark, corpus):
         assert row.text == texts[row.doc_id]
 
 
+def test_the_lexicon_does_not_depend_on_the_texts(spark, corpus):
+    spark.sparkContext.setJobGroup("lexicon", "what runs before the first text is encoded")
+    try:
+        encode(corpus, PATH, lexicon_words=300)
+        assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("lexicon")) == []
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    words = whole_words(Vocabulary(PATH), 300)
+    assert len(set(words)) == 300 and all(SPLIT.findall(word) == [word] for word in words)
+
+
 def test_words_are_split_alike_at_every_character():
     reference = Tokenizer.from_file(PATH).pre_tokenizer
     characters = [chr(c) for c in range(0x40000) if not 0xD800 <= c < 0xE000]
