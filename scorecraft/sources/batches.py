@@ -14,25 +14,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecraft import storage
 
 
 class BatchTable:
-    """With ``by``, rows lie in ``buckets`` folders by the hash of that column."""
+    """With ``by``, rows lie in ``buckets`` folders by the hash of that column.
+
+    Such rows are written with their ``bucket``, and those of a bucket should come together.
+    """
 
     def __init__(self, spark: SparkSession, path: str, by: str | None = None, buckets: int = 64):
         self.spark, self.path, self.by, self.buckets = spark, path, by, buckets
 
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.by), F.lit(self.buckets)).cast("int")
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        path = f"{self.path}/batch={batch_id}"
-        if self.by is None:
-            rows.write.mode("overwrite").parquet(path)
-        else:
-            bucket = F.pmod(F.xxhash64(self.by), F.lit(self.buckets)).cast("int")
-            rows.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        writer = rows.write.mode("overwrite")
+        (writer if self.by is None else writer.partitionBy("bucket")).parquet(f"{self.path}/batch={batch_id}")
 
     def read(self) -> DataFrame:
         """The rows of all batches, with the id of their ``batch``."""

@@ -3,11 +3,13 @@
 The log is read as a file stream (new Parquet files as they land, in arrival order).
 Every micro-batch appends to these tables (see ``sources.batches``):
 
-- ``versions``: the latest version of each transaction in the batch and its row count;
-- ``customer_sums``, ``customer_values``: what the batch changed in each customer's
-  features; see ``customer_state``;
-- ``timely_versions``, ``daily_changes``: the same for daily spend, which ignores versions
-  that arrive more than 15 days after their event.
+- ``versions``: the latest version of each transaction in the batch and its row count. If it
+  arrived more than 15 days after its event, daily spend ignores it; the latest version that
+  did not stands beside it as ``timely``;
+- ``changes``: the valid rows that the batch brought or replaced;
+- ``customer_sums``, ``customer_values``: what these change in each customer's features; see
+  ``customer_state``;
+- ``daily_changes``: what the batch changed in daily spend.
 
 To find the versions that it replaces, a batch reads only the buckets that its own
 transaction ids fall into. What a batch writes depends only on the batch and on earlier
@@ -23,7 +25,7 @@ A stop on the way leaves an unfinished generation that nobody reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecraft import storage
@@ -47,13 +49,35 @@ def read_payment_stream(spark: SparkSession, folder: str, pattern: str = "*.parq
     return reader.parquet(folder)
 
 
+def _timely() -> Column:
+    """The latest version that counts for daily spend, of a row that may have one beside it."""
+    return F.when(arrived_in_time(), ingest.version()).otherwise(F.col("timely"))
+
+
+def merged_in_buckets(rows: DataFrame) -> DataFrame:
+    """One row per transaction, as in ``versions``. Rows are sent once, to their ``bucket``."""
+    merged = rows.repartition("bucket").groupBy("bucket", "TransactionId").agg(
+        F.max(ingest.version()).alias("version"), F.sum("n_rows").alias("n_rows"), F.max(_timely()).alias("timely"))
+    latest = merged.select("bucket", "TransactionId", "version.*", "n_rows", "timely")
+    return latest.withColumn("timely", F.when(~arrived_in_time(), F.col("timely")))
+
+
+def timely_versions(versions: DataFrame) -> DataFrame:
+    """The latest version of each transaction in each batch that counts for daily spend."""
+    latest = versions.where(arrived_in_time()).select("batch", "TransactionId", *ingest.VERSION_ORDER)
+    return latest.unionByName(versions.where("timely is not null").select("batch", "TransactionId", "timely.*"))
+
+
 def signed_changes(stored: DataFrame, batch_id: int) -> DataFrame:
     """Clean rows that a batch brought (sign 1) or replaced (sign -1).
 
-    A transaction that was sent again without a change gives no row.
+    A transaction that was sent again without a change gives no row. ``stored`` has one row
+    for each transaction of a batch, so without earlier batches there is nothing to compare.
     """
-    new = stored.where(F.col("batch") == batch_id)
-    old = stored.where(F.col("batch") < batch_id).join(new.select("TransactionId"), "TransactionId", "left_semi")
+    new, earlier = stored.where(F.col("batch") == batch_id), stored.where(F.col("batch") < batch_id)
+    if earlier.isEmpty():
+        return ingest.checked(new.select("TransactionId", F.lit(1).alias("sign"), *ingest.VERSION_ORDER)).where(F.size("reasons") == 0)
+    old = earlier.join(new.select("TransactionId"), "TransactionId", "left_semi")
     both = old.unionByName(new).groupBy("TransactionId").agg(
         F.max(F.when(F.col("batch") < batch_id, ingest.version())).alias("before"), F.max(ingest.version()).alias("after"))
     content = lambda version: F.col(version).dropFields("loaded_at")
@@ -76,7 +100,7 @@ class PaymentState:
     def _open(self, generation: int) -> None:
         self.generation = generation
         table = lambda name, by=None: BatchTable(self.spark, f"{self.root}/through={generation}/{name}", by, self.buckets)
-        self.versions, self.timely_versions = table("versions", "TransactionId"), table("timely_versions", "TransactionId")
+        self.versions, self.changes = table("versions", "TransactionId"), table("changes")
         self.customer_sums, self.customer_values, self.daily_changes = map(table, ("customer_sums", "customer_values", "daily_changes"))
 
     def _finished(self, name: str) -> DataFrame:
@@ -116,31 +140,34 @@ class PaymentState:
         return self._merged("daily_spend", self.daily_changes.read(), [KEY, "day"], lambda only: _daily(only(self.daily_changes.read())).where("n > 0"))
 
     def ingest_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.versions.write(ingest.counted_versions(batch), batch_id)
-        signed = signed_changes(self.versions.beside(batch_id), batch_id)
+        rows = batch.select(*ingest.PAYMENT_COLUMNS).withColumns({"bucket": self.versions.bucket(), "n_rows": F.lit(1)})
+        self.versions.write(merged_in_buckets(rows.withColumn("timely", F.when(F.lit(False), ingest.version()))), batch_id)
+        stored = self.versions.beside(batch_id)
+        self.changes.write(signed_changes(stored, batch_id).select("sign", KEY, EVENT_TIME, "Amount", "Value", "ProductCategory", "ChannelId"), batch_id)
+        signed = self.changes.read().where(F.col("batch") == batch_id)
         self.customer_sums.write(cstate.changed_sums(signed), batch_id)
         self.customer_values.write(cstate.changed_values(signed), batch_id)
-        self.timely_versions.write(ingest.counted_versions(batch.where(arrived_in_time())), batch_id)
-        self._add_daily_changes(batch_id)
+        self._add_daily_changes(stored, batch_id)
 
-    def _add_daily_changes(self, batch_id: int) -> None:
+    def _add_daily_changes(self, stored: DataFrame, batch_id: int) -> None:
         """Payments that the batch adds to a day, and those that it takes off one.
 
         New payments stop counting for a day 15 days after it ends. A correction that moves a
         payment to a later day still takes it off its old one, so it never counts twice.
         """
         sign, amount = F.col("sign"), F.col("Amount")
-        self.daily_changes.write(_daily(signed_changes(self.timely_versions.beside(batch_id), batch_id).select(
+        self.daily_changes.write(_daily(signed_changes(timely_versions(stored), batch_id).select(
             KEY, F.to_date(EVENT_TIME).alias("day"), sign.alias("n"), (sign * F.greatest(amount, F.lit(0.0))).alias("debit_total"),
             (sign * F.greatest(-amount, F.lit(0.0))).alias("credit_total"))), batch_id)
 
     def sum_up(self) -> None:
         """Write a new generation from all batches so far, then use it."""
-        through = self.versions.read().agg(F.max("batch")).first()[0]
+        versions = self.versions.read()
+        first, through = versions.agg(F.min("batch"), F.max("batch")).first()
         new = PaymentState(self.spark, self.root, self.buckets)
         new._open(through)
-        new.versions.write(ingest.merged_versions(self.versions.read()), through)
-        new.timely_versions.write(ingest.merged_versions(self.timely_versions.read()), through)
+        # The rows of a single batch are merged already and lie in their buckets.
+        new.versions.write(versions.drop("batch") if first == through else merged_in_buckets(versions), through)
         checked = ingest.checked(new.versions.read())
         finished = {"clean": ingest.clean_from_checked(checked), "quarantine": ingest.quarantine_from_checked(checked)}
         for name, rows in finished.items():

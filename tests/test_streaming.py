@@ -118,6 +118,14 @@ def test_a_moved_payment_counts_on_one_day(spark, sf001, tmp_path):
     assert_equals_batch(state, first.unionByName(moved))
 
 
+def test_first_batch_sends_payments_once(spark, sf001, tmp_path):
+    state = pay_stream.PaymentState(spark, str(tmp_path))
+    state.ingest_batch(jobs.raw_payments(spark, sf001), 0)
+    changes = pay_stream.signed_changes(state.versions.beside(0), 0)
+    assert "Exchange" not in changes._jdf.queryExecution().executedPlan().toString()
+    assert changes.count() == state.clean().count() > 0
+
+
 def test_stream_with_restart_equals_batch(spark, sf001):
     raw = jobs.raw_payments(spark, sf001)
     base = tempfile.mkdtemp(prefix="scorecraft-stream-")
