@@ -118,6 +118,22 @@ def test_a_moved_payment_counts_on_one_day(spark, sf001, tmp_path):
     assert_equals_batch(state, first.unionByName(moved))
 
 
+def test_a_late_correction_leaves_the_day_as_it_was(spark, sf001, tmp_path):
+    """The times and the amount of the correction are made up for the test."""
+    first = jobs.raw_payments(spark, sf001).where("Amount > 0 and CustomerId is not null and TransactionStartTime like '2024-11-0%'").limit(1).withColumn(
+        "loaded_at", F.lit("2024-11-10").cast("timestamp_ntz")).checkpoint()
+    late = first.withColumns({"Amount": F.lit(1.0), "loaded_at": F.lit("2025-03-01").cast("timestamp_ntz")})
+    raw = first.unionByName(late)
+    state = pay_stream.PaymentState(spark, str(tmp_path))
+    state.ingest_batch(raw, 0)
+    assert_equals_batch(state, raw)
+    state.sum_up()
+    state.ingest_batch(late, 1)
+    assert_equals_batch(state, raw.unionByName(late))
+    state.sum_up()
+    assert_equals_batch(state, raw.unionByName(late))
+
+
 def test_first_batch_sends_payments_once(spark, sf001, tmp_path):
     state = pay_stream.PaymentState(spark, str(tmp_path))
     state.ingest_batch(jobs.raw_payments(spark, sf001), 0)
