@@ -54,3 +54,22 @@ def test_odd_rows(spark, labelled):
     assert scores(spark, fit_toxicity(labelled.where(F.lit(False))), ["any"]) == [0.5]
     assert labelled_documents(labelled.drop("toxic"), labelled.select("doc_id", "toxic"), sample=50).count() == 50
     assert score_toxicity(labelled.where(F.lit(False)), weights).collect() == []
+
+
+def test_every_label_takes_part(spark):
+    """Made-up texts and labels, more than a small draw would hold."""
+    docs = spark.range(9_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "grobian").otherwise("kind").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2 == 0).cast("int").alias("toxic"))
+    assert labelled_documents(docs, labels).count() == 9_000
+    intercept_only = fit_toxicity(labelled_documents(docs.withColumn("text", F.lit("")), labels.withColumn("toxic", (F.col("doc_id") < 900).cast("int"))))
+    assert scores(spark, intercept_only, [""])[0] == pytest.approx(0.1, abs=1e-4)
+
+
+def test_sums_over_tasks_give_the_weights_of_rows_in_memory(spark):
+    """Made-up texts of two words."""
+    texts = [("alpha", 1), ("alpha beta", 1), ("beta", 0), ("", 0), ("alpha", 0), (None, 1)] * 20
+    labelled = spark.createDataFrame(texts, "text string, toxic int").repartition(7)
+    found = fit_toxicity(labelled, ridge=0.5, fairness=0.0)
+    x = np.array([["alpha" in (t or ""), "alpha" in (t or ""), "beta" in (t or "")] for t, _ in texts], float)
+    expected = fit_weights(x, np.array([y for _, y in texts], float), np.zeros((1, 3)), 0.5, 0.0)
+    assert [found[b"alpha"], found[b"alph*"], found[b"beta"], found[b""]] == pytest.approx(list(expected), abs=1e-4)
